@@ -38,28 +38,25 @@ def decode_lines(
 ) -> DataFrame:
     """Add the fields of ``schema`` decoded from the JSON text in ``line_col``.
 
-    The input columns are kept, so a file name or line number travels with its event. With
-    ``flag_malformed`` a boolean ``malformed`` column marks non-blank lines that are not a JSON
-    object; it costs a second look only at the rare lines the decoder already flagged.
+    The input columns are kept, so a file name or line number travels with its event. The
+    decoder can return some fields of a line cut off part way; such a line is not a JSON object,
+    so all its fields are nulled. The check costs a second look only at the rare lines the
+    decoder flags as corrupt. With ``flag_malformed`` a boolean ``malformed`` column marks the
+    non-blank lines that are not a JSON object.
     """
-    if flag_malformed:
-        decode_schema = StructType([*schema.fields, StructField(_CORRUPT, StringType(), True)])
-        options = {"columnNameOfCorruptRecord": _CORRUPT}
-    else:
-        decode_schema, options = schema, {}
-    decoded = lines.withColumn("_event", F.from_json(F.col(line_col), decode_schema, options))
-    fields = [F.col(f"_event.{f.name}").alias(f.name) for f in schema.fields]
-    extra = []
-    if flag_malformed:
-        # The decoder also flags lines where only one field had the wrong type; those are still
-        # JSON objects, so confirm with the object-keys check, evaluated only for flagged lines.
-        extra = [
-            F.coalesce(
-                F.when(
-                    F.col(f"_event.{_CORRUPT}").isNotNull(),
-                    F.json_object_keys(F.col(line_col)).isNull(),
-                ),
-                F.lit(False),
-            ).alias("malformed")
-        ]
-    return decoded.select(*[c for c in lines.columns], *fields, *extra)
+    decode_schema = StructType([*schema.fields, StructField(_CORRUPT, StringType(), True)])
+    event = F.from_json(F.col(line_col), decode_schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    # The decoded struct comes out of a one-element generator. Filters on its fields (a null type,
+    # a missing date) then stay above the generator; on a plain projection the optimizer would
+    # push them below it and copy the decoder into every predicate, parsing each line many times.
+    decoded = lines.select(*lines.columns, F.explode(F.array(event)).alias("_event"))
+    # The decoder also flags lines where only one field had the wrong type; those are still
+    # JSON objects, which the object-keys check confirms.
+    malformed = F.coalesce(
+        F.when(F.col(f"_event.{_CORRUPT}").isNotNull(), F.json_object_keys(F.col(line_col)).isNull()),
+        F.lit(False),
+    )
+    decoded = decoded.withColumn("_malformed", malformed)
+    fields = [F.when(~F.col("_malformed"), F.col(f"_event.{f.name}")).alias(f.name) for f in schema.fields]
+    extra = [F.col("_malformed").alias("malformed")] if flag_malformed else []
+    return decoded.select(*lines.columns, *fields, *extra)
