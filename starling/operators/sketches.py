@@ -13,15 +13,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.quality import star_rows
 
+# The summary function runs in Python workers; ship it by value so executors need only pandas
+# and numpy, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HLL_LG_CONFIG_K = 14  # 2^14 buckets: about 0.8% relative standard error once a sketch is dense.
 MISRA_GRIES_COUNTERS = 2000
 
