@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions.schemas import REPO_TABLE, USER_TABLE
+from starling.functions.schemas import RAW_EVENT, REPO_TABLE, USER_TABLE
 from starling.operators import daily as daily_ops
 from starling.operators import events as event_ops
 from starling.operators import history as history_ops
@@ -29,6 +29,7 @@ from starling.plans import publish as publish_plan
 from starling.plans.workspace import fresh_folder
 from starling.sources.archives import select_archives
 from starling.sources.daily_store import read_daily
+from starling.sources.lines import decode_lines
 
 LANDING_FOLDER = "raw"
 REPORT_MONTH = "2024-01"
@@ -89,20 +90,23 @@ def user_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rejected lines beside the parsed events, and return the quarantine table.
 
-    Both tables are written under one fresh folder from a single persisted decode of the lines.
+    Each line is decoded once; only the decoded fields (not the raw text) are persisted for the
+    two writes.
     """
     out = fresh_folder(spark, "quarantine")
-    outcomes = event_ops.line_outcomes(_lines(spark, tables_dir).select("file_name", "line_no", "line")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    lines = _lines(spark, tables_dir).select("file_name", "line_no", "line")
+    decoded = decode_lines(lines, "line", RAW_EVENT, flag_malformed=True).withColumn(
+        "reason", event_ops.rejection_reason("line")
     )
+    decoded = decoded.drop("line", "malformed").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        outcomes.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").write.mode(
+        decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").write.mode(
             "overwrite"
         ).parquet(f"{out}/rejected_lines")
-        kept = _lines(spark, tables_dir).select("file_name", "line_no", "line")
-        event_ops.parse_lines(kept, "line", ("file_name", "line_no")).write.mode("overwrite").parquet(f"{out}/events")
+        kept = decoded.where(F.col("reason").isNull())
+        event_ops.parse_events(kept, ("file_name", "line_no")).write.mode("overwrite").parquet(f"{out}/events")
     finally:
-        outcomes.unpersist()
+        decoded.unpersist()
     return spark.read.parquet(f"{out}/rejected_lines")
 
 

@@ -2,8 +2,8 @@
 
 Reports sum daily values: a user starring one repository on two days counts twice. The date
 range is inclusive at both ends and, when not given, defaults to the first and last date of the
-repository table; the bounds are then computed inside the plan as scalar subqueries, so nothing
-passes through the driver. Leaderboards leave out rows with a null id or name; totals and the
+repository table. On that table itself the default keeps every dated row; on the user table the
+bounds are computed inside the plan as scalar subqueries, so nothing passes through the driver. Leaderboards leave out rows with a null id or name; totals and the
 trend keep them. Every leaderboard is an ``orderBy`` directly followed by ``limit``, which Spark
 runs as a per-partition top-N (``TakeOrderedAndProject``) instead of a global sort.
 """
@@ -52,15 +52,25 @@ def report_range(daily: DataFrame, bounds_from: DataFrame, start: DateLike = Non
     """Apply the report's date range to ``daily``.
 
     A missing end defaults to the corresponding bound of ``bounds_from`` (the repository table),
-    evaluated lazily as a scalar subquery.
+    evaluated lazily as a scalar subquery; when ``bounds_from`` is ``daily`` itself that bound
+    excludes nothing but undated rows, so no subquery is planned.
     """
     s = _date_lit(start)
     e = _date_lit(end)
+    date = F.col("date")
+    if bounds_from is daily:
+        # The table's own bounds keep every dated row: no subquery, no second scan.
+        cond = date.isNotNull()
+        if s is not None:
+            cond = cond & (date >= s)
+        if e is not None:
+            cond = cond & (date <= e)
+        return daily.where(cond)
     if s is None:
         s = bounds_from.select(F.min("date")).scalar()
     if e is None:
         e = bounds_from.select(F.max("date")).scalar()
-    return daily.where((F.col("date") >= s) & (F.col("date") <= e))
+    return daily.where((date >= s) & (date <= e))
 
 
 def _long_sum(name: str) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.plans.publish import read_partitioned, write_partitioned
@@ -28,13 +29,18 @@ def refresh_history(new_daily: DataFrame, path: str) -> bool:
     """Replace every date of the history at ``path`` that ``new_daily`` covers with its rows.
 
     Returns False, writing nothing, when ``new_daily`` has no row, so an empty rebuild never
-    erases history.
+    erases history. The rebuilt rows are persisted so the emptiness check and the write share
+    one computation.
     """
-    if new_daily.isEmpty():
-        log.warning("rebuilt table is empty; history at %s left untouched", path)
-        return False
-    write_partitioned(new_daily, path, "date", dynamic=True)
-    return True
+    cached = new_daily.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if cached.isEmpty():
+            log.warning("rebuilt table is empty; history at %s left untouched", path)
+            return False
+        write_partitioned(cached, path, "date", dynamic=True)
+        return True
+    finally:
+        cached.unpersist()
 
 
 def read_history(spark: SparkSession, path: str, table: str) -> DataFrame:
