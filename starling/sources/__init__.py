@@ -9,6 +9,7 @@ from starling.sources.archives import (
     select_archives,
 )
 from starling.sources.daily_store import read_daily
+from starling.sources.landing import list_landing
 from starling.sources.lines import decode_lines, is_blank
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "decode_lines",
     "is_blank",
     "is_selected_archive",
+    "list_landing",
     "read_archive_lines",
     "read_daily",
     "scan_archives",

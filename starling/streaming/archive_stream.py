@@ -95,6 +95,16 @@ def read_state(spark: SparkSession, path: str, schema: str | StructType) -> Data
         raise
 
 
+def read_dates(spark: SparkSession, path: str, schema: str | StructType, dates: list) -> DataFrame:
+    """The ``date=`` folders of ``dates`` under ``path``, listed directly.
+
+    Only those folders are listed, so the cost of a rebuild follows the dates it touches, not
+    the number of dates and batches the state has accumulated. Every folder must exist.
+    """
+    folders = [f"{path}/date={d.isoformat()}" for d in dates]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 class DailyTablesWriter:
     """The ``foreachBatch`` function of the stream; see the module documentation."""
 
@@ -133,10 +143,11 @@ class DailyTablesWriter:
         if not dates:
             return
         for name, partials in (("repo_partials", repo_partials(events)), ("user_partials", user_partials(events))):
-            _write_batch_folder(partials.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path(name), ["date", "batch_id"])
-        touched = F.col("date").isin(dates)
-        repo_state = read_state(spark, self.path("repo_partials"), _PARTIAL_SCHEMAS["repo_partials"]).where(touched)
-        user_state = read_state(spark, self.path("user_partials"), _PARTIAL_SCHEMAS["user_partials"]).where(touched)
+            # Clustered by date, so each date folder gets few files per batch, not one per task.
+            tagged_partials = partials.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "date")
+            _write_batch_folder(tagged_partials, self.path(name), ["date", "batch_id"])
+        repo_state = read_dates(spark, self.path("repo_partials"), _PARTIAL_SCHEMAS["repo_partials"], dates)
+        user_state = read_dates(spark, self.path("user_partials"), _PARTIAL_SCHEMAS["user_partials"], dates)
         repo = repo_daily_from_partials(merge_repo_partials(repo_state.drop("batch_id")))
         user = user_daily_from_partials(merge_user_partials(user_state.drop("batch_id")))
         _write_batch_folder(repo.hint("rebalance", "date"), self.path(REPO_TABLE), ["date"])

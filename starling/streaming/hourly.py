@@ -65,7 +65,7 @@ class HourlyCountsWriter:
         )
         partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch_folder(partials, self.path("partials"), ["day", "batch_id"])
+            _write_batch_folder(partials.hint("rebalance", "day"), self.path("partials"), ["day", "batch_id"])
             batch_clock = batch.agg(F.max("landed_us").alias("clock_us")).withColumn("batch_id", F.lit(batch_id).cast("long"))
             _write_batch_folder(batch_clock, self.path("clock"), ["batch_id"])
         finally:
