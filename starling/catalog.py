@@ -289,6 +289,11 @@ def weekly_repo_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.weekly_repo_totals(_repo_store(spark, tables_dir))
 
 
+def weekly_user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored user table rolled up to Monday-based weeks."""
+    return report_ops.weekly_user_totals(_user_store(spark, tables_dir))
+
+
 def store_date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days inside the stored table's span without rows."""
     return report_ops.store_date_gaps(_repo_store(spark, tables_dir))

@@ -3,8 +3,8 @@
 Reports sum daily values: a user starring one repository on two days counts twice. The date
 range is inclusive at both ends and, when not given, defaults to the first and last date of the
 repository table. On that table itself the default keeps every dated row; on the user table the
-bounds are computed inside the plan as scalar subqueries, so nothing passes through the driver. Leaderboards leave out rows with a null id or name; totals and the
-trend keep them. Every leaderboard is an ``orderBy`` directly followed by ``limit``, which Spark
+bounds are computed inside the plan as scalar subqueries, so nothing passes through the driver.
+Leaderboards leave out rows with a null id or name; totals and the trend keep them. Every leaderboard is an ``orderBy`` directly followed by ``limit``, which Spark
 runs as a per-partition top-N (``TakeOrderedAndProject``) instead of a global sort.
 """
 
@@ -140,16 +140,28 @@ def week_start(date: Column | str = "date") -> Column:
     return F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
 
 
+def _weekly(daily: DataFrame, id_col: str, name_col: str, metrics: tuple[str, ...]) -> DataFrame:
+    return (
+        daily.withColumn("week_start", week_start("date"))
+        .groupBy("week_start", id_col, name_col)
+        .agg(*[_long_sum(m).alias(m) for m in metrics], F.count_distinct("date").alias("days"))
+    )
+
+
 def weekly_repo_totals(repo_daily: DataFrame) -> DataFrame:
     """The repository table rolled up to calendar weeks starting on Monday, null keys kept.
 
     Stars and forks are sums of daily distinct counts, not distinct over the week.
     """
-    return (
-        repo_daily.withColumn("week_start", week_start("date"))
-        .groupBy("week_start", "repo_id", "repo_name")
-        .agg(*[_long_sum(m).alias(m) for m in REPO_METRICS], F.count_distinct("date").alias("days"))
-    )
+    return _weekly(repo_daily, "repo_id", "repo_name", REPO_METRICS)
+
+
+def weekly_user_totals(user_daily: DataFrame) -> DataFrame:
+    """The user table rolled up to calendar weeks starting on Monday, null keys kept.
+
+    Starred projects are sums of daily distinct counts; ``days`` counts the user's active days.
+    """
+    return _weekly(user_daily, "user_id", "user_login", USER_METRICS)
 
 
 def store_date_gaps(repo_daily: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"/\*([A-Z_]+)\*/")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL text of ``sql/<name>.sql`` with every include marker expanded."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: "(\n" + reference_sql(m.group(1).lower()) + "\n)", text)
+    return _INCLUDE.sub(lambda m: "(\n" + query_sql(m.group(1).lower()) + "\n)", text)

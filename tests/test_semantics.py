@@ -33,7 +33,7 @@ def _parsed(spark, rows):
 
 
 # Twenty parsed events over two days and two repositories, with known answers.
-F1 = [
+TWO_DAY_EVENTS = [
     ("2024-01-01", 100, 1, "WatchEvent", "started"),
     ("2024-01-01", 100, 2, "WatchEvent", "started"),
     ("2024-01-01", 100, 1, "ForkEvent", None),
@@ -62,7 +62,7 @@ def _rows(df, cols):
 
 
 def test_repo_daily_answers(spark):
-    got = daily.repo_daily(_parsed(spark, F1))
+    got = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
     assert got.schema == REPO_DAILY or got.columns == REPO_DAILY.fieldNames()
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     assert _rows(got, got.columns) == [
@@ -74,7 +74,7 @@ def test_repo_daily_answers(spark):
 
 
 def test_user_daily_answers(spark):
-    got = daily.user_daily(_parsed(spark, F1))
+    got = daily.user_daily(_parsed(spark, TWO_DAY_EVENTS))
     assert got.columns == USER_DAILY.fieldNames()
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     assert _rows(got, got.columns) == [
@@ -88,8 +88,8 @@ def test_user_daily_answers(spark):
 
 
 def test_reports_over_f1(spark):
-    repo = daily.repo_daily(_parsed(spark, F1))
-    user = daily.user_daily(_parsed(spark, F1))
+    repo = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
+    user = daily.user_daily(_parsed(spark, TWO_DAY_EVENTS))
     assert reports.summary_totals(repo).first().asDict() == {"total_stars": 4, "total_forks": 3, "total_issues": 3, "total_prs": 3}
     totals = {(r["repo_id"]): tuple(r)[2:] for r in reports.repo_totals(repo).collect()}
     assert totals == {100: (3, 1, 1, 2), 200: (1, 2, 2, 1)}
@@ -235,13 +235,13 @@ def test_week_start_is_monday(spark):
 
 
 def test_repo_daily_plan_has_no_expand_or_python(spark):
-    parsed = _parsed(spark, F1)
+    parsed = _parsed(spark, TWO_DAY_EVENTS)
     plan = daily.repo_daily(parsed)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and "Python" not in plan
 
 
 def test_leaderboard_is_a_top_n_not_a_sort(spark):
-    repo = daily.repo_daily(_parsed(spark, F1))
+    repo = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
     top = reports.top_repos(reports.repo_totals(repo), "num_stars", 3)
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
