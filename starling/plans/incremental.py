@@ -13,11 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.functions.schemas import REPO_TABLE, USER_TABLE
-from starling.streaming.archive_stream import DAILY, read_committed_files, read_daily_table, start_daily_stream
-
-
-def refresh_daily(spark: SparkSession, raw_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every archive in ``raw_dir`` not yet committed, then return."""
+from starling.streaming.archive_stream import (
+    DAILY,
+    DEFAULT_FILES_PER_TRIGGER,
+    read_committed_files,
+    read_daily_table,
+    start_daily_stream,
+)
+
+
+def refresh_daily(
+    spark: SparkSession, raw_dir: str, state_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+) -> None:
+    """Process every archive in ``raw_dir`` not yet committed, in batches of at most
+    ``max_files_per_trigger`` files, then return."""
     query = start_daily_stream(
         spark, raw_dir, state_dir, outputs={DAILY}, max_files_per_trigger=max_files_per_trigger, available_now=True
     )

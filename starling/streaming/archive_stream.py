@@ -50,6 +50,9 @@ log = logging.getLogger(__name__)
 
 EVENTS = "events"
 FILES = "committed_files"
+# Default cap on files per micro-batch: a week of hourly archives. It bounds the first batch of
+# a run over a long backlog; "available now" runs split the backlog into batches of this size.
+DEFAULT_FILES_PER_TRIGGER = 168
 REJECTED = "rejected_lines"
 DAILY = "daily"
 ALL_OUTPUTS = frozenset({EVENTS, REJECTED, DAILY})
@@ -95,6 +98,18 @@ def read_state(spark: SparkSession, path: str, schema: str | StructType) -> Data
         raise
 
 
+def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The folders of ``paths`` that exist, checked one by one on the file system (no listing)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            found.append(p)
+    return found
+
+
 def read_dates(spark: SparkSession, path: str, schema: str | StructType, dates: list) -> DataFrame:
     """The ``date=`` folders of ``dates`` under ``path``, listed directly.
 
@@ -118,6 +133,10 @@ class DailyTablesWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_lines(batch, "line", flag_malformed=REJECTED in self.outputs)
         tagged = decoded.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if REJECTED in self.outputs:
+            tagged = tagged.withColumn("reason", rejection_reason("line"))
+        else:
+            tagged = tagged.drop("line")  # only quarantine needs the raw text; keep the cache narrow
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = flatten_events(tagged, ("file_name", "batch_id")).where(
@@ -129,8 +148,8 @@ class DailyTablesWriter:
             if EVENTS in self.outputs:
                 _write_batch_folder(events, self.path(EVENTS), ["batch_id"])
             if REJECTED in self.outputs:
-                rejected = tagged.select("file_name", "line", rejection_reason("line").alias("reason"), "batch_id")
-                _write_batch_folder(rejected.where(F.col("reason").isNotNull()), self.path(REJECTED), ["batch_id"])
+                rejected = tagged.where(F.col("reason").isNotNull()).select("file_name", "line", "reason", "batch_id")
+                _write_batch_folder(rejected, self.path(REJECTED), ["batch_id"])
             if DAILY in self.outputs:
                 self._update_daily(events, batch_id)
         finally:
@@ -160,7 +179,7 @@ def start_daily_stream(
     raw_dir: str,
     state_dir: str,
     outputs: Iterable[str] = ALL_OUTPUTS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:

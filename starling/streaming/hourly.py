@@ -23,7 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 from starling.functions.timeparts import epoch_hour_start, event_epoch_hour
 from starling.operators.events import parse_events
 from starling.sources.lines import decode_lines
-from starling.streaming.archive_stream import _write_batch_folder, archive_line_stream, read_state
+from starling.streaming.archive_stream import (
+    DEFAULT_FILES_PER_TRIGGER,
+    _write_batch_folder,
+    archive_line_stream,
+    existing_folders,
+    read_state,
+)
 
 _US_PER_HOUR = 3_600_000_000
 _PARTIALS = "hour bigint, user_id bigint, repo_id bigint, n bigint, day bigint, batch_id bigint"
@@ -84,11 +90,17 @@ class HourlyCountsWriter:
         closing = deadline < F.lit(now)
         if before is not None:
             closing = closing & (deadline >= F.lit(before))
-        last_hour = now // _US_PER_HOUR - self.allowance_hours - 1
-        state = read_state(spark, self.path("partials"), _PARTIALS).where(F.col("day") <= last_hour // 24 + 1)
-        if before is not None:
-            first_hour = before // _US_PER_HOUR - self.allowance_hours - 2
-            state = state.where(F.col("day") >= first_hour // 24)
+        # Only the day folders that can hold closing hours are read: those between the previous
+        # clock's and this clock's deadlines (all days up to now on the first batch).
+        last_day = (now // _US_PER_HOUR - self.allowance_hours - 1) // 24 + 1
+        if before is None:
+            state = read_state(spark, self.path("partials"), _PARTIALS).where(F.col("day") <= last_day)
+        else:
+            first_day = (before // _US_PER_HOUR - self.allowance_hours - 2) // 24
+            folders = existing_folders(spark, [f"{self.path('partials')}/day={d}" for d in range(first_day, last_day + 1)])
+            if not folders:
+                return
+            state = spark.read.schema(_PARTIALS).option("basePath", self.path("partials")).parquet(*folders)
         closed = _counts(state.where(closing)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         _write_batch_folder(closed, self.path("closed_hours"), ["batch_id"])
 
@@ -110,7 +122,7 @@ def start_hourly_stream(
     raw_dir: str,
     state_dir: str,
     allowance_hours: int = 48,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
