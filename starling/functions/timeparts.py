@@ -42,17 +42,22 @@ def event_epoch_hour(created_at: Column | str) -> Column:
     """The UTC hour of a full date-time ``created_at`` as an epoch-hour number.
 
     A ``Z`` or missing offset reads as UTC; ``+hh:mm`` / ``-hh:mm`` offsets are honoured.
-    Null when the text is not a full, valid date-time.
+    Null when the text is not a full, valid date-time. One regular expression validates the
+    layout; the parts are then cut at their fixed positions.
     """
     c = _as_column(created_at)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _DATE_TIME, i)
-
-    day = F.try_to_date(part(1), "yyyy-MM-dd")
-    hh, mi, ss = part(2).cast("int"), part(3).cast("int"), part(4).cast("int")
-    sign = F.when(part(7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(part(7) != "", sign * (part(8).cast("int") * 60 + part(9).cast("int"))).otherwise(0)
+    def number(start: int, length: int = 2) -> Column:
+        return F.substring(c, start, length).try_cast("int")
+
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    hh, mi, ss = number(12), number(15), number(18)
+    # With the layout validated, a sign six characters from the end can only start an offset.
+    sign_char = F.substring(c, -6, 1)
+    offset_minutes = F.when(
+        sign_char.isin("+", "-"),
+        F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1)) * (number(-5) * 60 + number(-2)),
+    ).otherwise(F.lit(0))
     utc_minutes = F.unix_date(day).cast("long") * 1440 + hh * 60 + mi - offset_minutes
     valid = c.rlike(_DATE_TIME) & day.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
     return F.when(valid, F.floor(utc_minutes / 60).cast("long"))
