@@ -33,7 +33,7 @@ from starling.sources.lines import decode_lines
 
 LANDING_FOLDER = "raw"
 REPORT_MONTH = "2024-01"
-# Report parameters used by the catalog's fixed-range queries.
+# Default report parameters of the catalog's queries; each query takes them as keyword arguments.
 RANGE_FILTER_START, RANGE_FILTER_END = "2023-12-18", "2024-01-03"
 PERIOD_START, PERIOD_END = "2024-01-01", "2024-01-31"
 TOP_N = 20
@@ -155,19 +155,25 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketch_ops.approx_daily_active_users(_events(spark, tables_dir))
 
 
-def period_distinct_stargazers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct stargazers per repository over January 2024."""
-    return quality_ops.period_distinct_stargazers(_events(spark, tables_dir), PERIOD_START, PERIOD_END)
+def period_distinct_stargazers(
+    spark: SparkSession, tables_dir: str, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    """Distinct stargazers per repository over a period (January 2024 by default)."""
+    return quality_ops.period_distinct_stargazers(_events(spark, tables_dir), start, end)
 
 
-def approx_period_stargazers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct stargazers per repository over January 2024."""
-    return sketch_ops.approx_period_stargazers(_events(spark, tables_dir), PERIOD_START, PERIOD_END)
+def approx_period_stargazers(
+    spark: SparkSession, tables_dir: str, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    """Estimated distinct stargazers per repository over a period (January 2024 by default)."""
+    return sketch_ops.approx_period_stargazers(_events(spark, tables_dir), start, end)
 
 
-def approx_top_starred_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 most starred repositories of January 2024 from bounded-memory summaries."""
-    return sketch_ops.approx_top_starred_repos(_events(spark, tables_dir), TOP_N, PERIOD_START, PERIOD_END)
+def approx_top_starred_repos(
+    spark: SparkSession, tables_dir: str, k: int = TOP_N, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    """The k most starred repositories of a period, from bounded-memory summaries."""
+    return sketch_ops.approx_top_starred_repos(_events(spark, tables_dir), k, start, end)
 
 
 # --- publishing ----------------------------------------------------------------------------
@@ -216,9 +222,11 @@ def daily_table_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_daily(spark, f"{tables_dir.rstrip('/')}/repo_daily_store.parquet", "parquet", REPO_TABLE)
 
 
-def date_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored repository rows from 2023-12-18 to 2024-01-03 inclusive."""
-    return report_ops.between_dates(_repo_store(spark, tables_dir), RANGE_FILTER_START, RANGE_FILTER_END)
+def date_range_filter(
+    spark: SparkSession, tables_dir: str, start: str | None = RANGE_FILTER_START, end: str | None = RANGE_FILTER_END
+) -> DataFrame:
+    """Stored repository rows in an inclusive date range (2023-12-18 to 2024-01-03 by default)."""
+    return report_ops.between_dates(_repo_store(spark, tables_dir), start, end)
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,62 +234,62 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.date_bounds(_repo_store(spark, tables_dir))
 
 
-def _repo_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _repo_range(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     store = _repo_store(spark, tables_dir)
-    return report_ops.report_range(store, store)
+    return report_ops.report_range(store, store, start, end)
 
 
-def _user_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_ops.report_range(_user_store(spark, tables_dir), _repo_store(spark, tables_dir))
+def _user_range(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return report_ops.report_range(_user_store(spark, tables_dir), _repo_store(spark, tables_dir), start, end)
 
 
-def summary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total stars, forks, issues and PRs over the stored range."""
-    return report_ops.summary_totals(_repo_range(spark, tables_dir))
+def summary_totals(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Total stars, forks, issues and PRs over a range (the stored range by default)."""
+    return report_ops.summary_totals(_repo_range(spark, tables_dir, start, end))
 
 
-def repo_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each stored repository's metrics summed over the range."""
-    return report_ops.repo_totals(_repo_range(spark, tables_dir))
+def repo_period_totals(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Each stored repository's metrics summed over a range (the stored range by default)."""
+    return report_ops.repo_totals(_repo_range(spark, tables_dir, start, end))
 
 
-def user_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each stored user's metrics summed over the range, with the activity score."""
-    return report_ops.user_totals(_user_range(spark, tables_dir))
+def user_period_totals(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Each stored user's metrics summed over a range, with the activity score."""
+    return report_ops.user_totals(_user_range(spark, tables_dir, start, end))
 
 
-def _top_repos(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
-    return report_ops.top_repos(report_ops.repo_totals(_repo_range(spark, tables_dir)), metric, TOP_N)
+def _top_repos(spark: SparkSession, tables_dir: str, metric: str, n: int, start, end) -> DataFrame:
+    return report_ops.top_repos(report_ops.repo_totals(_repo_range(spark, tables_dir, start, end)), metric, n)
 
 
-def top_repos_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 repositories with the most stars."""
-    return _top_repos(spark, tables_dir, "num_stars")
+def top_repos_by_stars(spark: SparkSession, tables_dir: str, n: int = TOP_N, start=None, end=None) -> DataFrame:
+    """The N repositories with the most stars (20 by default)."""
+    return _top_repos(spark, tables_dir, "num_stars", n, start, end)
 
 
-def top_repos_by_forks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 repositories with the most forks."""
-    return _top_repos(spark, tables_dir, "num_forks")
+def top_repos_by_forks(spark: SparkSession, tables_dir: str, n: int = TOP_N, start=None, end=None) -> DataFrame:
+    """The N repositories with the most forks (20 by default)."""
+    return _top_repos(spark, tables_dir, "num_forks", n, start, end)
 
 
-def top_repos_by_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 repositories with the most opened issues."""
-    return _top_repos(spark, tables_dir, "num_issues_created")
+def top_repos_by_issues(spark: SparkSession, tables_dir: str, n: int = TOP_N, start=None, end=None) -> DataFrame:
+    """The N repositories with the most opened issues (20 by default)."""
+    return _top_repos(spark, tables_dir, "num_issues_created", n, start, end)
 
 
-def top_repos_by_prs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 repositories with the most opened pull requests."""
-    return _top_repos(spark, tables_dir, "num_prs_created")
+def top_repos_by_prs(spark: SparkSession, tables_dir: str, n: int = TOP_N, start=None, end=None) -> DataFrame:
+    """The N repositories with the most opened pull requests (20 by default)."""
+    return _top_repos(spark, tables_dir, "num_prs_created", n, start, end)
 
 
-def top_users_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 most active users."""
-    return report_ops.top_users(report_ops.user_totals(_user_range(spark, tables_dir)), TOP_N)
+def top_users_by_activity(spark: SparkSession, tables_dir: str, n: int = TOP_N, start=None, end=None) -> DataFrame:
+    """The N most active users (20 by default)."""
+    return report_ops.top_users(report_ops.user_totals(_user_range(spark, tables_dir, start, end)), n)
 
 
-def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sums of the four repository metrics, in date order."""
-    return report_ops.daily_trend(_repo_range(spark, tables_dir))
+def daily_trend(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Daily sums of the four repository metrics over a range, in date order."""
+    return report_ops.daily_trend(_repo_range(spark, tables_dir, start, end))
 
 
 def weekly_repo_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,41 +307,43 @@ def store_date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.store_date_gaps(_repo_store(spark, tables_dir))
 
 
-def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole report page over the stored tables' full range, N = 20."""
-    return report_ops.dashboard_report(_repo_store(spark, tables_dir), _user_store(spark, tables_dir), n=TOP_N)
+def dashboard_report(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, n: int = TOP_N
+) -> DataFrame:
+    """The whole report page for a range (the stored range by default) and N (20 by default)."""
+    return report_ops.dashboard_report(_repo_store(spark, tables_dir), _user_store(spark, tables_dir), start, end, n)
 
 
 # --- landing folder checks -------------------------------------------------------------------
 
 
-def archive_file_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_file_selection(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
     """The listed files a daily run reads."""
-    return select_archives(_listing(spark, tables_dir), LANDING_FOLDER)
+    return select_archives(_listing(spark, tables_dir), folder)
 
 
-def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly files of January 2024 that have not landed."""
-    manifest = landing_ops.hourly_manifest(spark, REPORT_MONTH)
-    return landing_ops.missing_hours(manifest, _listing(spark, tables_dir), LANDING_FOLDER)
+def missing_hours(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH, folder: str = LANDING_FOLDER) -> DataFrame:
+    """Hourly files of a month (January 2024 by default) that have not landed."""
+    manifest = landing_ops.hourly_manifest(spark, month)
+    return landing_ops.missing_hours(manifest, _listing(spark, tables_dir), folder)
 
 
-def archive_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many of January 2024's hourly files have landed."""
-    manifest = landing_ops.hourly_manifest(spark, REPORT_MONTH)
-    return landing_ops.archive_coverage(manifest, _listing(spark, tables_dir), REPORT_MONTH, LANDING_FOLDER)
+def archive_coverage(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH, folder: str = LANDING_FOLDER) -> DataFrame:
+    """How many of a month's hourly files have landed."""
+    manifest = landing_ops.hourly_manifest(spark, month)
+    return landing_ops.archive_coverage(manifest, _listing(spark, tables_dir), month, folder)
 
 
-def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every listed file flagged: read by a run, hourly file of January 2024, empty."""
-    manifest = landing_ops.hourly_manifest(spark, REPORT_MONTH)
-    return landing_ops.landed_file_audit(_listing(spark, tables_dir), manifest, LANDING_FOLDER)
+def landed_file_audit(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH, folder: str = LANDING_FOLDER) -> DataFrame:
+    """Every listed file flagged: read by a run, hourly file of the month, empty."""
+    manifest = landing_ops.hourly_manifest(spark, month)
+    return landing_ops.landed_file_audit(_listing(spark, tables_dir), manifest, folder)
 
 
-def file_arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """When each expected hourly file of January 2024 landed, and how late."""
-    manifest = landing_ops.hourly_manifest(spark, REPORT_MONTH)
-    return landing_ops.file_arrival_lateness(manifest, _listing(spark, tables_dir), LANDING_FOLDER)
+def file_arrival_lateness(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH, folder: str = LANDING_FOLDER) -> DataFrame:
+    """When each expected hourly file of a month landed, and how late."""
+    manifest = landing_ops.hourly_manifest(spark, month)
+    return landing_ops.file_arrival_lateness(manifest, _listing(spark, tables_dir), folder)
 
 
 # --- history -----------------------------------------------------------------------------

@@ -246,3 +246,19 @@ def test_leaderboard_is_a_top_n_not_a_sort(spark):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert top.where(F.col("rank") > 3).count() == 0
+
+
+def test_display_labels(spark):
+    user = daily.user_daily(_parsed(spark, TWO_DAY_EVENTS))
+    top = reports.with_labels(reports.top_users(reports.user_totals(user), 2), reports.TOP_USER_LABELS)
+    assert top.columns == ["rank", "user_id", "User", "Stars Given", "Issues Opened", "PRs Opened", "Total"]
+    trend = reports.with_labels(reports.daily_trend(daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))), reports.TREND_LABELS)
+    assert trend.columns == ["date", "Stars", "Forks", "Issues Created", "PRs Created"]
+
+
+def test_empty_range_gives_zero_totals_and_empty_boards(spark):
+    repo = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
+    empty = reports.report_range(repo, repo, "2030-01-01", "2030-01-31")
+    assert tuple(reports.summary_totals(empty).first()) == (0, 0, 0, 0)
+    assert reports.top_repos(reports.repo_totals(empty), "num_forks", 5).count() == 0
+    assert reports.daily_trend(empty).count() == 0
