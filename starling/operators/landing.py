@@ -3,9 +3,10 @@
 The manifest of a month is generated inside Spark (dates crossed with integer hours, never
 through zoned timestamps, so daylight-saving changes cannot drop or double an hour). A listing
 of the landing folder is a DataFrame of ``path`` (relative to the landing root), ``length`` and
-``modified_at`` (TIMESTAMP_NTZ). Joins between the two are on file names; the manifest has at
-most 744 rows, and Spark's adaptive execution turns such joins into broadcast joins from the
-sizes it measures at run time.
+``modified_at`` (TIMESTAMP_NTZ). Joins between the two are on file names. The manifest has at
+most 744 rows, so where it is the side to build (the audit) it is broadcast outright; where
+the listing is (missing hours, coverage, lateness), adaptive execution broadcasts it once its
+measured size is known to be small, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -78,7 +79,8 @@ def archive_coverage(manifest: DataFrame, listing: DataFrame, month: str, folder
 def landed_file_audit(listing: DataFrame, manifest: DataFrame, folder: str = "raw") -> DataFrame:
     """Flag every listed file: read by a daily run, an hourly file of the month, empty."""
     prefix = folder.strip("/") + "/"
-    names = manifest.select(F.col("file_name").alias("_manifest_name")).withColumn("_in_manifest", F.lit(True))
+    # A month's manifest has at most 744 rows (31 days x 24 hours): safe to broadcast.
+    names = F.broadcast(manifest.select(F.col("file_name").alias("_manifest_name")).withColumn("_in_manifest", F.lit(True)))
     listed = listing.withColumn("_name", base_name("path")).withColumn(
         "_direct", F.col("path") == F.concat(F.lit(prefix), F.col("_name"))
     )

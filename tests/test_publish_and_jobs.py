@@ -165,3 +165,19 @@ def test_history_refresh_replaces_whole_dates(spark, scratch):
     assert sorted(map(tuple, history.read_history(spark, scratch, REPO_TABLE).collect()), key=repr) == sorted(expected, key=repr)
     assert history.refresh_history(rebuilt.limit(0), scratch) is False
     assert history.read_history(spark, scratch, REPO_TABLE).count() == 3
+
+
+def test_replace_dates_keeps_other_dates_and_is_idempotent(spark):
+    from starling.operators.history import replace_dates
+
+    d = dt.date
+    stored = spark.createDataFrame(
+        [(d(2023, 12, 1), 1, "a", 1, 0, 0, 0), (d(2024, 1, 5), 1, "a", 9, 0, 0, 0), (d(2024, 1, 5), None, None, 0, 0, 0, 0)],
+        REPO_DAILY,
+    )
+    rebuilt = spark.createDataFrame([(d(2024, 1, 5), 2, "b", 3, 0, 0, 0)], REPO_DAILY)
+    once = replace_dates(stored, rebuilt)
+    twice = replace_dates(once, rebuilt)
+    expected = [(d(2023, 12, 1), 1, "a", 1, 0, 0, 0), (d(2024, 1, 5), 2, "b", 3, 0, 0, 0)]
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(expected, key=repr)
+    assert sorted(map(tuple, twice.collect()), key=repr) == sorted(expected, key=repr)
