@@ -66,12 +66,9 @@ def event_epoch_hour(created_at: Column | str) -> Column:
 def archive_epoch_hour(file_name: Column | str) -> Column:
     """The UTC hour an hourly archive name ``YYYY-MM-DD-H.json.gz`` denotes, as epoch hours."""
     c = _as_column(file_name)
-    day = F.try_to_date(F.regexp_extract(c, _ARCHIVE_NAME, 1), "yyyy-MM-dd")
-    hour = F.regexp_extract(c, _ARCHIVE_NAME, 2)
-    return F.when(
-        c.rlike(_ARCHIVE_NAME) & (hour.cast("int") < 24),
-        F.unix_date(day).cast("long") * 24 + hour.cast("long"),
-    )
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    hour = F.regexp_extract(c, _ARCHIVE_NAME, 2).try_cast("long")
+    return F.when(c.rlike(_ARCHIVE_NAME) & (hour < 24), F.unix_date(day).cast("long") * 24 + hour)
 
 
 def epoch_hour_start(epoch_hour: Column | str) -> Column:

@@ -262,3 +262,22 @@ def test_empty_range_gives_zero_totals_and_empty_boards(spark):
     assert tuple(reports.summary_totals(empty).first()) == (0, 0, 0, 0)
     assert reports.top_repos(reports.repo_totals(empty), "num_forks", 5).count() == 0
     assert reports.daily_trend(empty).count() == 0
+
+
+def test_hours_of_names_and_timestamps_are_zone_free(spark):
+    from starling.functions.timeparts import archive_epoch_hour, epoch_hour_start, event_epoch_hour
+
+    names = spark.createDataFrame(
+        [("2024-01-05-7.json.gz",), ("2024-01-05-07.json.gz",), ("2024-01-05-24.json.gz",), ("notes.txt",), ("2024-02-30-1.json.gz",)],
+        "n string",
+    )
+    got = [r[0] for r in names.select(epoch_hour_start(archive_epoch_hour("n"))).collect()]
+    assert got == [dt.datetime(2024, 1, 5, 7), dt.datetime(2024, 1, 5, 7), None, None, None]
+    stamps = spark.createDataFrame(
+        [("2024-01-01T01:30:00+05:30",), ("2024-01-01T23:30:00-08:00",), ("2024-01-05T10:00:00.123Z",),
+         ("2024-01-05T10:00:00",), ("2024-01-05",), ("2024-01-05T25:00:00Z",), ("not-a-date",), (None,)],
+        "c string",
+    )
+    got = [r[0] for r in stamps.select(epoch_hour_start(event_epoch_hour("c"))).collect()]
+    assert got == [dt.datetime(2023, 12, 31, 20), dt.datetime(2024, 1, 2, 7), dt.datetime(2024, 1, 5, 10),
+                   dt.datetime(2024, 1, 5, 10), None, None, None, None]
