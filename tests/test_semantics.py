@@ -281,3 +281,24 @@ def test_hours_of_names_and_timestamps_are_zone_free(spark):
     got = [r[0] for r in stamps.select(epoch_hour_start(event_epoch_hour("c"))).collect()]
     assert got == [dt.datetime(2023, 12, 31, 20), dt.datetime(2024, 1, 2, 7), dt.datetime(2024, 1, 5, 10),
                    dt.datetime(2024, 1, 5, 10), None, None, None, None]
+
+
+def test_raw_events_of_one_day(spark):
+    made_up = [  # nine raw events on 2024-01-05 between 10:00 and 16:00 UTC
+        _line("WatchEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, "started", "2024-01-05T10:00:00Z"),
+        _line("WatchEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, "started", "2024-01-05T11:00:00Z"),
+        _line("WatchEvent", {"id": 2, "login": "user_2"}, {"id": 100, "name": "org/repo_100"}, "started", "2024-01-05T12:00:00Z"),
+        _line("ForkEvent", {"id": 3, "login": "user_3"}, {"id": 100, "name": "org/repo_100"}, None, "2024-01-05T13:00:00Z"),
+        _line("IssuesEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, "opened", "2024-01-05T14:00:00Z"),
+        _line("IssuesEvent", {"id": 2, "login": "user_2"}, {"id": 100, "name": "org/repo_100"}, "closed", "2024-01-05T15:00:00Z"),
+        _line("PushEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, None, "2024-01-05T16:00:00Z"),
+        _line("IssuesEvent", {"id": 3, "login": "user_3"}, {"id": 200, "name": "org/repo_200"}, "closed", "2024-01-05T10:30:00Z"),
+        _line("PullRequestEvent", {"id": 2, "login": "user_2"}, {"id": 200, "name": "org/repo_200"}, "opened", "2024-01-05T11:30:00Z"),
+    ]
+    parsed = events.parse_lines(_lines(spark, made_up))
+    repo = {r["repo_id"]: tuple(r)[3:] for r in daily.repo_daily(parsed).collect()}
+    assert repo == {100: (2, 1, 1, 0), 200: (0, 0, 0, 1)}
+    user = {r["user_id"]: tuple(r)[3:] for r in daily.user_daily(parsed).collect()}
+    assert user == {1: (1, 1, 0), 2: (1, 0, 1), 3: (0, 0, 0)}
+    scores = {r["user_id"]: r["total_activity"] for r in reports.user_totals(daily.user_daily(parsed)).collect()}
+    assert scores[3] == 0  # only forked and closed an issue
