@@ -9,6 +9,8 @@ import json
 import os
 from collections import Counter
 
+import pytest
+
 from starling.functions.schemas import REPO_TABLE, USER_TABLE
 from starling.operators import daily, events
 from starling.plans.incremental import committed_files, published_repo_daily, refresh_daily
@@ -144,3 +146,30 @@ def test_stream_source_takes_only_archives_in_the_folder(spark, scratch):
     ).trigger(availableNow=True).start()
     query.awaitTermination()
     assert seen == ["2024-01-05-10.json.gz"]
+
+
+class _FailsOnce(DailyTablesWriter):
+    """A writer that dies after writing batch 1's outputs, before the batch is committed."""
+
+    failed = False
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if batch_id == 1 and not _FailsOnce.failed:
+            _FailsOnce.failed = True
+            raise RuntimeError("made-up failure for the test")
+
+
+def test_restart_after_a_failed_batch_neither_loses_nor_doubles(spark, scratch):
+    raw, state = f"{scratch}/raw", f"{scratch}/state"
+    for name, lines, landed in FILES:
+        _land(raw, name, lines, landed)
+    stream = archive_line_stream(spark, raw, 1).writeStream.option("checkpointLocation", f"{state}/checkpoint")
+    failing = stream.foreachBatch(_FailsOnce(state)).trigger(availableNow=True).start()
+    with pytest.raises(Exception):
+        failing.awaitTermination()
+    # Restart from the same checkpoint: batch 1 is replayed, then the rest follow.
+    start_daily_stream(spark, raw, state, ALL_OUTPUTS, max_files_per_trigger=1).awaitTermination()
+    expected = daily.repo_daily(events.parse_lines(_all_lines(spark)))
+    assert _multiset(read_daily_table(spark, state, REPO_TABLE)) == _multiset(expected)
+    assert _multiset(read_events(spark, state)) == _multiset(events.parse_lines(_all_lines(spark), "line", ("file_name",)))
