@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from starling.functions.schemas import REPO_TABLE, USER_TABLE
 from starling.operators.daily import repo_daily, user_daily
 from starling.operators.events import parse_events
+from starling.plans.concurrent import run_concurrently
 from starling.plans.publish import publish, resolve_formats
 from starling.sources.archives import scan_archives
 
@@ -30,7 +31,8 @@ def run_daily(
 
     The formats are resolved before anything is read, so asking for Delta without the connector
     fails before any write. Parsed events are persisted for the two aggregations and released
-    even when a write fails.
+    even when a write fails. Each table is written CSV, then Parquet, then Delta; the two tables
+    are published side by side.
     """
     chosen = resolve_formats(spark, formats)
     raw = scan_archives(spark, raw_dir)
@@ -39,9 +41,11 @@ def run_daily(
         return None
     events = parse_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {
-            REPO_TABLE: publish(repo_daily(events), output_root, REPO_TABLE, chosen),
-            USER_TABLE: publish(user_daily(events), output_root, USER_TABLE, chosen),
-        }
+        # The two tables only share the cached events; publish them side by side.
+        repo_paths, user_paths = run_concurrently(
+            lambda: publish(repo_daily(events), output_root, REPO_TABLE, chosen),
+            lambda: publish(user_daily(events), output_root, USER_TABLE, chosen),
+        )
+        return {REPO_TABLE: repo_paths, USER_TABLE: user_paths}
     finally:
         events.unpersist()

@@ -43,6 +43,7 @@ from starling.operators.daily import (
     user_partials,
 )
 from starling.operators.events import flatten_events, rejection_reason
+from starling.plans.concurrent import run_concurrently
 from starling.sources.archives import archive_glob
 from starling.sources.lines import decode_lines
 
@@ -161,16 +162,25 @@ class DailyTablesWriter:
         dates = [r["date"] for r in events.select("date").distinct().collect()]
         if not dates:
             return
-        for name, partials in (("repo_partials", repo_partials(events)), ("user_partials", user_partials(events))):
+        def write_partials(name: str, partials: DataFrame) -> None:
             # Clustered by date, so each date folder gets few files per batch, not one per task.
             tagged_partials = partials.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "date")
             _write_batch_folder(tagged_partials, self.path(name), ["date", "batch_id"])
-        repo_state = read_dates(spark, self.path("repo_partials"), _PARTIAL_SCHEMAS["repo_partials"], dates)
-        user_state = read_dates(spark, self.path("user_partials"), _PARTIAL_SCHEMAS["user_partials"], dates)
-        repo = repo_daily_from_partials(merge_repo_partials(repo_state.drop("batch_id")))
-        user = user_daily_from_partials(merge_user_partials(user_state.drop("batch_id")))
-        _write_batch_folder(repo.hint("rebalance", "date"), self.path(REPO_TABLE), ["date"])
-        _write_batch_folder(user.hint("rebalance", "date"), self.path(USER_TABLE), ["date"])
+
+        def rebuild(name: str, table: str, merge, finish) -> None:
+            state = read_dates(spark, self.path(name), _PARTIAL_SCHEMAS[name], dates)
+            daily = finish(merge(state.drop("batch_id")))
+            _write_batch_folder(daily.hint("rebalance", "date"), self.path(table), ["date"])
+
+        # The repository and user sides are independent: submit their jobs side by side.
+        run_concurrently(
+            lambda: write_partials("repo_partials", repo_partials(events)),
+            lambda: write_partials("user_partials", user_partials(events)),
+        )
+        run_concurrently(
+            lambda: rebuild("repo_partials", REPO_TABLE, merge_repo_partials, repo_daily_from_partials),
+            lambda: rebuild("user_partials", USER_TABLE, merge_user_partials, user_daily_from_partials),
+        )
         log.info("batch %d rebuilt %d dates", batch_id, len(dates))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starling.functions.timeparts import epoch_hour_start, event_epoch_hour
 from starling.operators.events import parse_events
+from starling.plans.concurrent import run_concurrently
 from starling.sources.lines import decode_lines
 from starling.streaming.archive_stream import (
     DEFAULT_FILES_PER_TRIGGER,
@@ -70,10 +71,12 @@ class HourlyCountsWriter:
             "batch_id", F.lit(batch_id).cast("long")
         )
         partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
+        batch_clock = batch.agg(F.max("landed_us").alias("clock_us")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         try:
-            _write_batch_folder(partials.hint("rebalance", "day"), self.path("partials"), ["day", "batch_id"])
-            batch_clock = batch.agg(F.max("landed_us").alias("clock_us")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            _write_batch_folder(batch_clock, self.path("clock"), ["batch_id"])
+            run_concurrently(
+                lambda: _write_batch_folder(partials.hint("rebalance", "day"), self.path("partials"), ["day", "batch_id"]),
+                lambda: _write_batch_folder(batch_clock, self.path("clock"), ["batch_id"]),
+            )
         finally:
             partials.unpersist()
 
