@@ -26,6 +26,7 @@ from starling.operators import reports as report_ops
 from starling.operators import sketches as sketch_ops
 from starling.plans import history as history_plan
 from starling.plans import publish as publish_plan
+from starling.plans.concurrent import run_concurrently
 from starling.plans.workspace import fresh_folder
 from starling.sources.archives import select_archives
 from starling.sources.daily_store import read_daily
@@ -99,12 +100,13 @@ def invalid_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         "reason", event_ops.rejection_reason("line")
     )
     decoded = decoded.drop("line", "malformed").persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    kept = event_ops.parse_events(decoded.where(F.col("reason").isNull()), ("file_name", "line_no"))
     try:
-        decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/rejected_lines")
-        kept = decoded.where(F.col("reason").isNull())
-        event_ops.parse_events(kept, ("file_name", "line_no")).write.mode("overwrite").parquet(f"{out}/events")
+        run_concurrently(
+            lambda: rejected.write.mode("overwrite").parquet(f"{out}/rejected_lines"),
+            lambda: kept.write.mode("overwrite").parquet(f"{out}/events"),
+        )
     finally:
         decoded.unpersist()
     return spark.read.parquet(f"{out}/rejected_lines")
@@ -350,9 +352,17 @@ def file_arrival_lateness(spark: SparkSession, tables_dir: str, month: str = REP
 
 
 def _refresh(spark: SparkSession, store: DataFrame, rebuilt: DataFrame, table_name: str) -> DataFrame:
+    """Publish the stored history, then replace the dates the rebuild covers.
+
+    The rebuild from the archives is computed and cached while the stored history is written.
+    """
     path = fresh_folder(spark, f"{table_name}-history")
-    history_plan.publish_history(store, path)
-    history_plan.refresh_history(rebuilt, path)
+    rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_concurrently(lambda: history_plan.publish_history(store, path), rebuilt.count)
+        history_plan.refresh_history(rebuilt, path)
+    finally:
+        rebuilt.unpersist()
     return history_plan.read_history(spark, path, table_name)
 
 
