@@ -144,13 +144,16 @@ class DailyTablesWriter:
                 F.col("event_type").isNotNull() & F.col("date").isNotNull()
             )
             # Which files this batch committed, with their landing time (empty files have no lines).
-            files = tagged.groupBy("file_name", "batch_id").agg(F.max("landed_us").alias("landed_us"), F.count(F.lit(1)).alias("lines"))
-            _write_batch_folder(files, self.path(FILES), ["batch_id"])
+            files = tagged.groupBy("file_name", "batch_id").agg(
+                F.max("landed_us").alias("landed_us"), F.count(F.lit(1)).alias("lines")
+            )
+            writes = [lambda: _write_batch_folder(files, self.path(FILES), ["batch_id"])]
             if EVENTS in self.outputs:
-                _write_batch_folder(events, self.path(EVENTS), ["batch_id"])
+                writes.append(lambda: _write_batch_folder(events, self.path(EVENTS), ["batch_id"]))
             if REJECTED in self.outputs:
                 rejected = tagged.where(F.col("reason").isNotNull()).select("file_name", "line", "reason", "batch_id")
-                _write_batch_folder(rejected, self.path(REJECTED), ["batch_id"])
+                writes.append(lambda: _write_batch_folder(rejected, self.path(REJECTED), ["batch_id"]))
+            run_concurrently(*writes)
             if DAILY in self.outputs:
                 self._update_daily(events, batch_id)
         finally:
@@ -162,6 +165,7 @@ class DailyTablesWriter:
         dates = [r["date"] for r in events.select("date").distinct().collect()]
         if not dates:
             return
+
         def write_partials(name: str, partials: DataFrame) -> None:
             # Clustered by date, so each date folder gets few files per batch, not one per task.
             tagged_partials = partials.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "date")
