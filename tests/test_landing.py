@@ -62,3 +62,8 @@ def test_manifest_months(spark):
             assert len(names) == n == len(set(names)) and names[0] == first and names[-1] == last
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_listing_a_missing_folder_is_empty(spark, scratch):
+    listing = list_landing(spark, f"{scratch}/nothing-here")
+    assert listing.count() == 0 and listing.columns == ["path", "length", "modified_at"]
