@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +18,22 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a fresh local one only when it is unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    """The session's shared checkpoint folder, registering a fresh local one only when none is set.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts; a folder given later with
+    ``SparkContext.setCheckpointDir`` counts too. Only when neither exists (a local test session)
+    is a temporary folder made and registered as the checkpoint folder.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="starling-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        context = spark.sparkContext
+        root = context.getCheckpointDir()
+        if not root:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="starling-"))
+            root = context.getCheckpointDir()
+    parsed = urlparse(root)
+    if parsed.scheme == "file":  # a local folder: a plain path serves Spark and local tools alike
+        root = parsed.path
     return root.rstrip("/")
 
 
