@@ -181,3 +181,11 @@ def test_replace_dates_keeps_other_dates_and_is_idempotent(spark):
     expected = [(d(2023, 12, 1), 1, "a", 1, 0, 0, 0), (d(2024, 1, 5), 2, "b", 3, 0, 0, 0)]
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(expected, key=repr)
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_publish_can_partition_parquet_by_date(spark, scratch):
+    written = publish.publish(_daily_rows(spark), scratch, REPO_TABLE, formats=["csv", "parquet"], partition_by=["date"])
+    folders = sorted(f for f in os.listdir(written["parquet"]) if f.startswith("date="))
+    assert folders == ["date=2024-01-05", "date=2024-01-06"]
+    assert _same(publish.read_partitioned(spark, written["parquet"], REPO_TABLE), _daily_rows(spark))
+    assert _same(publish.read_csv(spark, written["csv"], REPO_TABLE), _daily_rows(spark))
