@@ -25,14 +25,19 @@ log = logging.getLogger(__name__)
 
 
 def run_daily(
-    spark: SparkSession, raw_dir: str, output_root: str, formats: Sequence[str] | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    output_root: str,
+    formats: Sequence[str] | None = None,
+    partition_by: Sequence[str] | None = None,
 ) -> dict[str, dict[str, str]] | None:
     """Run the job; returns the paths written per table and format, or ``None`` when there was no input.
 
     The formats are resolved before anything is read, so asking for Delta without the connector
     fails before any write. Parsed events are persisted for the two aggregations and released
     even when a write fails. Each table is written CSV, then Parquet, then Delta; the two tables
-    are published side by side.
+    are published side by side. ``partition_by=["date"]`` stores the Parquet and Delta copies one
+    folder per date, so date-range reports read only their days.
     """
     chosen = resolve_formats(spark, formats)
     raw = scan_archives(spark, raw_dir)
@@ -43,8 +48,8 @@ def run_daily(
     try:
         # The two tables only share the cached events; publish them side by side.
         repo_paths, user_paths = run_concurrently(
-            lambda: publish(repo_daily(events), output_root, REPO_TABLE, chosen),
-            lambda: publish(user_daily(events), output_root, USER_TABLE, chosen),
+            lambda: publish(repo_daily(events), output_root, REPO_TABLE, chosen, partition_by),
+            lambda: publish(user_daily(events), output_root, USER_TABLE, chosen, partition_by),
         )
         return {REPO_TABLE: repo_paths, USER_TABLE: user_paths}
     finally:
