@@ -36,9 +36,6 @@ RAW_EVENT = StructType(
     ]
 )
 
-# The raw schema plus the event id, used only by the delivery checks that look for repeats.
-RAW_EVENT_WITH_ID = StructType([StructField("id", StringType(), True), *RAW_EVENT.fields])
-
 PARSED_EVENT = StructType(
     [
         StructField("event_type", StringType(), True),
@@ -74,11 +71,9 @@ USER_DAILY = StructType(
     ]
 )
 
-# Published table names and the keys that identify one row of each.
+# Published table names and the metrics of each.
 REPO_TABLE = "repo_aggregates"
 USER_TABLE = "user_aggregates"
-REPO_KEYS = ("date", "repo_id", "repo_name")
-USER_KEYS = ("date", "user_id", "user_login")
 REPO_METRICS = ("num_stars", "num_forks", "num_issues_created", "num_prs_created")
 USER_METRICS = ("num_starred_projects", "num_issues_created", "num_prs_created")
 

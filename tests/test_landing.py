@@ -6,6 +6,7 @@ import calendar
 import datetime as dt
 import os
 
+from starling.functions.schemas import AUDIT, MANIFEST
 from starling.operators import landing
 from starling.sources import list_landing, select_archives
 
@@ -37,11 +38,14 @@ def test_listing_and_checks_on_a_real_folder(spark, scratch):
 
     manifest = landing.hourly_manifest(spark, "2024-01")
     assert manifest.count() == 744
+    assert [(f.name, f.dataType) for f in manifest.schema] == [(f.name, f.dataType) for f in MANIFEST]
     coverage = landing.archive_coverage(manifest, listing, "2024-01").first()
     assert (coverage["expected"], coverage["available"], coverage["missing"]) == (744, 1, 743)
     missing = landing.missing_hours(manifest, listing)
     assert missing.where("file_name = '2024-01-01-1.json.gz'").count() == 1
-    audit = {r["path"]: (r["read_by_run"], r["in_month"], r["empty"]) for r in landing.landed_file_audit(listing, manifest).collect()}
+    audit_df = landing.landed_file_audit(listing, manifest)
+    assert [(f.name, f.dataType) for f in audit_df.schema] == [(f.name, f.dataType) for f in AUDIT]
+    audit = {r["path"]: (r["read_by_run"], r["in_month"], r["empty"]) for r in audit_df.collect()}
     assert audit["raw/2023-12-31-23.json.gz"] == (True, False, False)
     assert audit["raw/2024-01-01-1.json.gz"] == (True, True, True)
     assert audit["raw/backup/2024-01-01-3.json.gz"] == (False, False, False)
