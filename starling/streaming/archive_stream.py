@@ -44,7 +44,7 @@ from starling.operators.daily import (
 )
 from starling.operators.events import flatten_events, rejection_reason
 from starling.plans.concurrent import run_concurrently
-from starling.sources.archives import archive_glob
+from starling.sources.archives import ARCHIVE_SUFFIX
 from starling.sources.lines import decode_lines
 
 log = logging.getLogger(__name__)
@@ -70,10 +70,13 @@ def archive_line_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger
     ``landed_us`` is the file's modification time in microseconds since the epoch (UTC).
     Files are picked oldest first; a file already taken is never read again.
     """
-    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
+    # The folder itself with a file-name filter, not a glob: a glob expands to one root path per
+    # matching file, which Spark lists again on every trigger. The stream does not descend into
+    # sub-folders, so copies there are not read.
+    reader = spark.readStream.format("text").option("maxFileAge", "36500d").option("pathGlobFilter", "*" + ARCHIVE_SUFFIX)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(archive_glob(raw_dir)).select(
+    return reader.load(raw_dir.rstrip("/")).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.unix_micros(F.col("_metadata.file_modification_time")).alias("landed_us"),
         F.col("value").alias("line"),
