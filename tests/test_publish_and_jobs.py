@@ -115,6 +115,7 @@ def test_daily_job_reads_only_archives_and_replaces_outputs(spark, scratch):
     with open(f"{raw}/2024-01-05-1.json", "w") as f:
         f.write(_event("WatchEvent", 8, 10) + "\n")
     _write_gz(f"{raw}/backup/2024-01-05-0.json.gz", [_event("WatchEvent", 7, 10)])
+    _write_gz(f"{raw}/date=2024-01-05/2024-01-05-2.json.gz", [_event("WatchEvent", 6, 10)])
     written = run_daily(spark, raw, out, formats=["csv", "parquet"])
     repo = spark.read.parquet(written[REPO_TABLE]["parquet"]).collect()
     assert [tuple(r)[1:] for r in repo] == [(10, "org/repo_10", 1, 1, 0, 0)]

@@ -136,6 +136,7 @@ def test_stream_source_takes_only_archives_in_the_folder(spark, scratch):
     raw = f"{scratch}/raw"
     _land(raw, "2024-01-05-10.json.gz", ["{}"], dt.datetime(2024, 1, 5, 11))
     _land(f"{raw}/copy", "2024-01-05-10.json.gz", ["{}"], dt.datetime(2024, 1, 5, 11))
+    _land(f"{raw}/day=5", "2024-01-05-11.json.gz", ["{}"], dt.datetime(2024, 1, 5, 12))  # partition-style folder
     with open(f"{raw}/notes.txt", "w") as f:
         f.write("{}\n")
     stream = archive_line_stream(spark, raw)
