@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import simhash
+from starling.llm import embeddings, mixing, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,3 +15,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id of its group of near copies."""
     return simhash.simhash_groups(table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of every document."""
+    return mixing.mix_sources(table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the smallest id of its group."""
+    return embeddings.near_vectors(table(spark, tables_dir, "embeddings"))
