@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starling.llm import embeddings, mixing, simhash
+from starling.llm import embeddings, mixing, quality, simhash, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,24 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates and the smallest id of its group."""
     return embeddings.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def _held_out(parts: int, part: int) -> F.Column:
+    """Whether a document is kept from learning, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a third of the labels is held out."""
+    docs, held = table(spark, tables_dir, "documents"), _held_out(3, 1)
+    vectors, network = quality.fit_quality(docs, table(spark, tables_dir, "labels").where(~held))
+    scored = quality.score_quality(docs, vectors, network)
+    return scored.select("doc_id", held.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a fifth of the labels is held out."""
+    docs, held = table(spark, tables_dir, "documents"), _held_out(5, 0)
+    evidence, prior = toxicity.learn_evidence(toxicity.sample_labelled(docs, table(spark, tables_dir, "labels").where(~held)))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), evidence, prior)
+    return scored.select("doc_id", held.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
