@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import embeddings, mixing, quality, simhash, toxicity
+from starling.llm import decontamination, embeddings, mixing, quality, simhash, token_files, toxicity
+from starling.plans.workspace import fresh_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +50,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     evidence, prior = toxicity.learn_evidence(toxicity.sample_labelled(docs, table(spark, tables_dir, "labels").where(~held)))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), evidence, prior)
     return scored.select("doc_id", held.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as entropy-coded token ids, and describe each document from the files read back."""
+    folder = fresh_folder(spark, "tokens")
+    token_files.write_token_files(table(spark, tables_dir, "documents"), tokenizer_definition(), folder)
+    return token_files.read_token_files(spark, folder)
+
+
+def tokenizer_definition(path: str | None = None) -> str:
+    """The JSON text of a tokenizer; by default that of ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in the documents."""
+    return decontamination.benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
