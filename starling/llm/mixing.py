@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_pas
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` for every row of ``docs(doc_id, text, source)``.
+    """``(doc_id, size, source_size, target, taken, source, place, passes)`` for every row of ``docs(doc_id, text, source)``.
 
     ``taken`` is the number of words that the mix takes of the document, repeats counted: its size times
     the whole passes, and in the last pass as much as the budget still holds when its turn comes. The
@@ -61,7 +61,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes:
     sizes = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
     ranges = max(1, sizes.count() // DOCUMENTS_PER_RANGE)
     place = F.xxhash64("doc_id")
-    keyed = sizes.select("*", place.alias("place"), F.pmod(F.shiftright(place, 20), F.lit(ranges)).alias("range"))
+    share = (F.shiftright(place, 32) + F.lit(2**31)) / F.lit(2.0**32)
+    keyed = sizes.select("*", place.alias("place"), F.floor(share * ranges).alias("range"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         keyed.groupBy("source", "range")
@@ -79,5 +80,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes:
     return (
         placed.alias("d")
         .join(plan.alias("p"), F.expr("d.source <=> p.source and d.range = p.range"))
-        .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "d.source", "place", passes.alias("passes"))
+    )
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
+    """The rows of ``docs`` that ``mix_sources`` takes, as often as it takes them, with their own columns.
+
+    Documents stay whole: the one at which a source's budget ends is taken if most of it fits. Documents
+    without words are left out. Only the place where each source's order is cut is joined to the texts.
+    """
+    mix = mix_sources(docs, weights, max_passes)
+    mostly = (F.col("size") > 0) & (2 * (F.col("taken") - F.col("passes") * F.col("size")) >= F.col("size"))
+    cuts = mix.groupBy("source").agg(F.max("passes").alias("passes"), F.max(F.when(mostly, F.col("place"))).alias("last"))
+    times = F.col("c.passes") + F.coalesce((F.xxhash64("d.doc_id") <= F.col("c.last")).cast("int"), F.lit(0))
+    return (
+        docs.alias("d")
+        .join(cuts.alias("c"), F.expr("d.source <=> c.source"))
+        .where(word_count("d.text") > 0)
+        .select(F.struct("d.*").alias("row"), F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+        .select("row.*")
     )

@@ -192,3 +192,17 @@ def simhash_groups(docs: DataFrame, shingle: int = WORDS_PER_SHINGLE, max_bits:
     return rows.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle: int = WORDS_PER_SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document of each group of near copies, that with the smallest id.
+
+    Only ids are joined to the texts. Of rows that repeat a kept id, one stays. Rows without an id can't be
+    told apart and all stay.
+    """
+    groups = simhash_groups(docs, shingle, max_bits).where("doc_id is not null").checkpoint()
+    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    once = docs.join(later.unionByName(repeated), "doc_id", "left_anti")
+    again = docs.join(repeated.join(later, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.select(docs.columns).unionByName(again.select(docs.columns))

@@ -164,11 +164,11 @@ def sample_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "toxic")
 
 
-def score_toxicity(docs: DataFrame, evidence: dict[str, float], prior: float) -> DataFrame:
-    """``docs`` with a last column ``toxicity`` between 0 and 1, from the whole of its column ``text``.
+def score_toxicity(docs: DataFrame, evidence: dict[str, float], prior: float, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a last column ``name`` between 0 and 1, from the whole of its column ``text``.
 
     Texts without a matching clause, null and empty ones included, get the prior probability. A column
-    that is already called ``toxicity`` is replaced.
+    that already has the name is replaced.
     """
     starts = {term.rstrip("*")[: min(STEMS)] for term in [*evidence, *(w for w, s in _LISTED.items() if s == THREAT)]}
     short = min(STEMS)
@@ -184,8 +184,8 @@ def score_toxicity(docs: DataFrame, evidence: dict[str, float], prior: float) ->
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             scores = pa.array([score(text) for text in part.column("text").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, name])
 
-    rows = docs.drop("toxicity")
+    rows = docs.drop(name)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(batches, f"{kinds}, toxicity double")
+    return rows.mapInArrow(batches, f"{kinds}, `{name}` double")
