@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,11 +26,16 @@ SCALE_BITS = 20
 LANES = 2_048
 BLOCK_IDS = 1 << 18
 END_ID = 0
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
+TEXTS_AT_ONCE = 500
 _LEAST = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-#: Text up to the next space that follows a visible character: no token of a byte-level vocabulary crosses it.
-PIECE = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+#: Pieces of text that no token of a byte-level vocabulary crosses: a word before a space or mark, a run of
+#: marks, one line break, or else all up to the next space that follows a visible character.
+PIECE = re.compile(
+    rf" ?[{_LETTERS}]+(?=[\s{_MARKS}']|$)| ?[{_MARKS}]+(?=[\sA-Za-z0-9]|$)|\n(?=\S)| *[^ ]+(?:(?<=\s) +[^ ]*)*| +"
+)
 
 
 class PieceEncoder:
@@ -42,41 +46,27 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.kind = id_type(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
 
-    def learn(self, pieces: set[str]) -> None:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; pieces new to the encoder are encoded together, once."""
+        split = [PIECE.findall(text or "") for text in texts]
+        pieces = set().union(*split)
         new = [piece for piece in pieces if piece not in self.known]
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known, new = {}, list(pieces)
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        pieces = PIECE.findall(text)
-        self.learn(set(pieces))
-        return b"".join(map(self.known.__getitem__, pieces))
-
-    def count(self, texts: list[str | None], counts: np.ndarray) -> np.ndarray:
-        """Add how often each id occurs, encoding each distinct piece once."""
-        pieces: Counter = Counter()
-        for text in texts:
-            pieces.update(PIECE.findall(text or ""))
-        names = list(pieces)
-        for at in range(0, len(names), CACHED_PIECES // 2):
-            some = names[at : at + CACHED_PIECES // 2]
-            self.learn(set(some))
-            own = [self.known[piece] for piece in some]
-            times = np.repeat([pieces[piece] for piece in some], [len(x) // 4 for x in own])
-            ids = np.frombuffer(b"".join(own), "<u4")
-            counts = _grown(counts, int(ids.max(initial=0)) + 1)
-            counts += np.bincount(ids, times, len(counts)).astype(np.int64)
-        return counts
-
-
-def _grown(counts: np.ndarray, size: int) -> np.ndarray:
-    return counts if size <= len(counts) else np.concatenate([counts, np.zeros(size - len(counts), np.int64)])
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            flat = np.array([i for ids in found for i in ids], self.kind).tobytes()
+            ends = np.cumsum([len(ids) for ids in found]) * np.dtype(self.kind).itemsize
+            self.known.update(zip(some, (flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        return [b"".join(map(self.known.__getitem__, own)) for own in split]
+
+
+def id_type(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
 @lru_cache(maxsize=1)
@@ -136,56 +126,82 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
 def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int = END_ID) -> None:
     """Encode every whole text of ``docs(doc_id, text)`` in ascending ``doc_id`` order and write it to ``folder``.
 
-    ``definition`` is the JSON text of a byte-level tokenizer. Each document ends with ``end_id``; null and
+    Ids are first written plainly, as the frequencies must be known before any block can be coded, and that
+    copy is removed in the end. ``definition`` is the JSON text of a byte-level tokenizer. Each document ends with ``end_id``; null and
     empty texts are that id alone. Rows that repeat an id are each written; rows without one come first.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(definition)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        end = np.array([end_id], encoder.kind).tobytes()
+        rows: list[tuple] = []
+        held, block, place = 0, 0, 0
+
+        def packed() -> pa.RecordBatch:
+            whole = b"".join(ids for _, ids in rows)
+            lengths = [len(ids) // len(end) for _, ids in rows]
+            values = [place, block, [doc_id for doc_id, _ in rows], lengths, whole]
+            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
+
+        for part in parts:
+            ids_kind = pa.list_(part.schema.field("doc_id").type)
+            columns = [pa.int32(), pa.int32(), ids_kind, pa.list_(pa.int64()), pa.large_binary()]
+            schema = pa.schema(list(zip(["part", "block", "doc_ids", "lengths", "ids"], columns)))
+            for at in range(0, part.num_rows, TEXTS_AT_ONCE):
+                some = part.slice(at, TEXTS_AT_ONCE)
+                place = some.column(2)[0].as_py()
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+                    rows.append((doc_id, ids + end))
+                    held += len(rows[-1][1]) // len(end)
+                    if held >= BLOCK_IDS:
+                        yield packed()
+                        rows, held, block = [], 0, block + 1
+        if rows:
+            yield packed()
+
+    head = f"part int, block int, doc_ids array<{kind}>, lengths array<long>"
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    plain = ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(encode, f"{head}, ids binary")
+    plain.write.option("compression", "zstd").parquet(f"{folder}/plain")
+    plain = spark.read.parquet(f"{folder}/plain")
+    width = id_type(_encoder(definition).tokenizer.get_vocab_size())
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = _encoder(shared.value), np.zeros(end_id + 1, np.int64)
+        counts = np.zeros(1 << 16, np.int64)
         for part in parts:
-            counts = encoder.count(part.column(0).to_pylist(), counts)
-            counts[end_id] += part.num_rows
+            for ids in part.column(0):
+                own = np.bincount(np.frombuffer(ids.as_buffer(), width))
+                counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
+                counts[: len(own)] += own
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
-    found = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    found = plain.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max([r.id for r in found], default=end_id) + 1, np.int64)
-    counts[[r.id for r in found]] = [r.n for r in found]
+    for row in found:
+        counts[row.id] = row.n
     frequencies = scaled_frequencies(counts)
     rows = [(int(i), int(frequencies[i])) for i in np.flatnonzero(frequencies)]
     spark.createDataFrame(rows, "id long, frequency long").coalesce(1).write.parquet(f"{folder}/frequencies")
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, coder = _encoder(shared.value), RangeCoder(frequencies)
-        doc_ids, texts, held, block, place = [], [], 0, 0, 0
-
-        def packed() -> pa.RecordBatch:
-            whole = b"".join(texts)
-            states, words = coder.encode(np.frombuffer(whole, "<u4"))
-            values = [place, block, doc_ids, [len(x) // 4 for x in texts], states.astype("<u8").tobytes(), words.astype("<u4").tobytes(), zlib.crc32(whole)]
-            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
+    def compress(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = RangeCoder(frequencies)
         for part in parts:
-            schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(part.schema.field("doc_id").type)), ("lengths", pa.list_(pa.int64())), ("states", pa.binary()), ("words", pa.binary()), ("checksum", pa.int64())])
-            for doc_id, text, place in zip(*(c.to_pylist() for c in part.columns)):
-                doc_ids.append(doc_id)
-                texts.append(encoder.encode(text or "") + end)
-                held += len(texts[-1]) // 4
-                if held >= BLOCK_IDS:
-                    yield packed()
-                    doc_ids, texts, held, block = [], [], 0, block + 1
-        if texts:
-            yield packed()
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(
-        encode, f"part int, block int, doc_ids array<{kind}>, lengths array<long>, states binary, words binary, checksum long"
-    )
+            for at in range(part.num_rows):
+                row = part.slice(at, 1)
+                ids = np.frombuffer(row.column(4)[0].as_buffer(), width)
+                states, words = coder.encode(ids)
+                coded = [states.astype("<u8").tobytes(), words.astype("<u4").tobytes()]
+                columns = [pa.array([c], pa.binary()) for c in coded] + [pa.array([zlib.crc32(ids.astype("<u4").tobytes())])]
+                yield pa.RecordBatch.from_arrays([*row.columns[:4], *columns], [*row.schema.names[:4], "states", "words", "checksum"])
+
+    blocks = plain.select("part", "block", "doc_ids", "lengths", "ids").mapInArrow(compress, f"{head}, states binary, words binary, checksum long")
     blocks.write.option("compression", "none").parquet(f"{folder}/blocks")
+    made = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/plain")
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
