@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# created_at starting with a yyyy-MM-dd date, followed by nothing or by "T" and a time.
-_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+# created_at starting with a yyyy-MM-dd date, followed by nothing or by "T", a time, and any offset or zone text.
+_DATE_PREFIX = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?( ?[A-Za-z+\[-][^\r\n]*)?)?\z"
+)
 
 # A full date-time: date, "T", hh:mm:ss, optional fraction, optional Z or +hh:mm / -hh:mm offset.
 _DATE_TIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?\z"
 )
 
 # Hourly archive names: zero-padded day, unpadded hour, e.g. 2024-01-05-7.json.gz.

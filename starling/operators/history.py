@@ -1,4 +1,4 @@
-"""Merging rebuilt daily rows into a published history, and comparing the two."""
+"""Comparing a published history with a rebuild from the archives."""
 
 from __future__ import annotations
 
@@ -7,27 +7,6 @@ from pyspark.sql import functions as F
 
 from starling.functions.schemas import REPO_METRICS
 
-# Largest set of dates broadcast to the tasks filtering a history (a century of days is 36,525).
-MAX_BROADCAST_DATES = 100_000
-
-
-def replace_dates(history: DataFrame, new: DataFrame) -> DataFrame:
-    """The history after replacing every date present in ``new`` with ``new``'s rows for it.
-
-    Whole dates are replaced, never single keys, so a key that disappeared from a rebuilt day
-    disappears from the history too; rows of other dates are kept unchanged. Applying the same
-    ``new`` again gives the same table. The set of new dates is counted first and broadcast when
-    it is within :data:`MAX_BROADCAST_DATES`; beyond that the join shuffles both sides.
-    """
-    dates = new.select("date").distinct()
-    # One row per day: broadcast it once its size is checked, so the history is filtered in place
-    # instead of being shuffled by date (which would put a busy day in one task).
-    if dates.count() <= MAX_BROADCAST_DATES:
-        dates = F.broadcast(dates)
-    kept = history.join(dates, "date", "left_anti")
-    return kept.unionByName(new.select(*history.columns))
-
-
 def _per_date(daily: DataFrame, prefix: str, rows_name: str) -> DataFrame:
     names = {"num_stars": "stars", "num_forks": "forks", "num_issues_created": "issues", "num_prs_created": "prs"}
     return daily.groupBy("date").agg(

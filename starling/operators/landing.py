@@ -49,7 +49,7 @@ def _landed(listing: DataFrame, folder: str) -> DataFrame:
     """Listed hourly files that count as landed: directly in ``folder`` and not empty."""
     prefix = folder.strip("/") + "/"
     return listing.where(
-        F.col("path").startswith(prefix) & ~F.substring(F.col("path"), len(prefix) + 1, 1 << 20).contains("/") & (F.col("length") > 0)
+        F.col("path").startswith(prefix) & ~F.substr(F.col("path"), F.lit(len(prefix) + 1)).contains("/") & (F.col("length") > 0)
     ).select(base_name("path").alias("file_name"))
 
 

@@ -2,9 +2,8 @@
 
 The history is stored as Parquet with one folder per date. A refresh writes the rebuilt rows
 with dynamic partition overwrite: exactly the dates present in the new rows are replaced, every
-other date folder is left untouched, and nothing else of the history is read or rewritten. That
-is the same result as :func:`starling.operators.history.replace_dates`, but its cost grows with
-the rebuilt days, not with the history. A rerun with the same rows rewrites the same folders
+other date folder is left untouched, and nothing else of the history is read or rewritten. The cost
+grows with the rebuilt days, not with the history. A rerun with the same rows rewrites the same folders
 with the same content, so refreshes are idempotent.
 """
 

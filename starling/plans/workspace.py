@@ -29,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         context = spark.sparkContext
         root = context.getCheckpointDir()
         if not root:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that every executor shares")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="starling-"))
             root = context.getCheckpointDir()
     parsed = urlparse(root)

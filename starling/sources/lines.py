@@ -8,8 +8,9 @@ Semantics, identical for every source:
 
 - a blank line (empty or white space only) is no event;
 - a line that is not a JSON object decodes to all-null fields;
-- a value of the wrong JSON type (an id quoted as a string) nulls that one field, the rest of
-  the line is kept;
+- anything after the object, a second object and single quotes make a line no JSON object;
+- a value of the wrong JSON type (an id quoted as a string, a number as a name) nulls that one
+  field, the rest of the line is kept;
 - an absent or null object gives a null struct.
 """
 
@@ -17,11 +18,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from starling.functions.schemas import RAW_EVENT
 
-_CORRUPT = "_corrupt_line"
+
+def _loose(kind: DataType) -> DataType:
+    """``kind`` with text read as a variant, as the decoder would turn any value into text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _loose(f.dataType), True) for f in kind.fields])
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _strict(value: Column, kind: DataType) -> Column:
+    """A value decoded by :func:`_loose`, with null for text that was another JSON type."""
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[_strict(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return value
 
 
 def is_blank(line: Column | str = "line") -> Column:
@@ -38,25 +53,20 @@ def decode_lines(
 ) -> DataFrame:
     """Add the fields of ``schema`` decoded from the JSON text in ``line_col``.
 
-    The input columns are kept, so a file name or line number travels with its event. The
-    decoder can return some fields of a line cut off part way; such a line is not a JSON object,
-    so all its fields are nulled. The check costs a second look only at the rare lines the
-    decoder flags as corrupt. With ``flag_malformed`` a boolean ``malformed`` column marks the
-    non-blank lines that are not a JSON object.
+    The input columns are kept, so a file name or line number travels with its event. A line is
+    decoded as the only element of an array: text after the object, or a second object, then
+    breaks the array or makes it longer. With ``flag_malformed`` a boolean ``malformed`` column
+    marks the non-blank lines that are not a JSON object.
     """
-    decode_schema = StructType([*schema.fields, StructField(_CORRUPT, StringType(), True)])
-    event = F.from_json(F.col(line_col), decode_schema, {"columnNameOfCorruptRecord": _CORRUPT})
-    # The decoded struct comes out of a one-element generator. Filters on its fields (a null type,
+    text = F.concat(F.lit("["), F.col(line_col), F.lit("]"))
+    events = F.from_json(text, ArrayType(_loose(schema)), {"allowSingleQuotes": "false"})
+    # The decoded array comes out of a one-element generator. Filters on its fields (a null type,
     # a missing date) then stay above the generator; on a plain projection the optimizer would
     # push them below it and copy the decoder into every predicate, parsing each line many times.
-    decoded = lines.select(*lines.columns, F.explode(F.array(event)).alias("_event"))
-    # The decoder also flags lines where only one field had the wrong type; those are still
-    # JSON objects, which the object-keys check confirms.
-    malformed = F.coalesce(
-        F.when(F.col(f"_event.{_CORRUPT}").isNotNull(), F.json_object_keys(F.col(line_col)).isNull()),
-        F.lit(False),
-    )
-    decoded = decoded.withColumn("_malformed", malformed)
-    fields = [F.when(~F.col("_malformed"), F.col(f"_event.{f.name}")).alias(f.name) for f in schema.fields]
+    decoded = lines.select(*lines.columns, F.explode(F.array(events)).alias("_events"))
+    event = F.get("_events", F.lit(0))
+    one = F.coalesce((F.size("_events") == 1) & event.isNotNull(), F.lit(False))
+    decoded = decoded.select(*lines.columns, event.alias("_event"), (~one & ~is_blank(line_col)).alias("_malformed"))
+    fields = [F.when(~F.col("_malformed"), _strict(F.col(f"_event.{f.name}"), f.dataType)).alias(f.name) for f in schema.fields]
     extra = [F.col("_malformed").alias("malformed")] if flag_malformed else []
     return decoded.select(*lines.columns, *fields, *extra)

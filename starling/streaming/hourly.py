@@ -93,6 +93,11 @@ class HourlyCountsWriter:
         closing = deadline < F.lit(now)
         if before is not None:
             closing = closing & (deadline >= F.lit(before))
+            # An archive that became visible late, but within the allowance, adds to hours already closed:
+            # they are emitted again, and the newest row of an hour counts.
+            own = read_state(spark, self.path("partials"), _PARTIALS).where(F.col("batch_id") == batch_id)
+            reopened = [r["hour"] for r in own.where(deadline < F.lit(before)).select("hour").distinct().collect()]
+            closing = closing | F.col("hour").isin(reopened)
         # Only the day folders that can hold closing hours are read: those between the previous
         # clock's and this clock's deadlines (all days up to now on the first batch).
         last_day = (now // _US_PER_HOUR - self.allowance_hours - 1) // 24 + 1
@@ -100,7 +105,8 @@ class HourlyCountsWriter:
             state = read_state(spark, self.path("partials"), _PARTIALS).where(F.col("day") <= last_day)
         else:
             first_day = (before // _US_PER_HOUR - self.allowance_hours - 2) // 24
-            folders = existing_folders(spark, [f"{self.path('partials')}/day={d}" for d in range(first_day, last_day + 1)])
+            days = sorted({*range(first_day, last_day + 1), *(hour // 24 for hour in reopened)})
+            folders = existing_folders(spark, [f"{self.path('partials')}/day={d}" for d in days])
             if not folders:
                 return
             state = spark.read.schema(_PARTIALS).option("basePath", self.path("partials")).parquet(*folders)
@@ -116,8 +122,11 @@ class HourlyCountsWriter:
         return _counts(state)
 
     def closed_hours(self, spark: SparkSession) -> DataFrame:
-        """Hours emitted as final."""
-        return read_state(spark, self.path("closed_hours"), _CLOSED).drop("batch_id")
+        """Hours emitted as final, each as it was emitted last."""
+        closed = read_state(spark, self.path("closed_hours"), _CLOSED)
+        values = [c for c in closed.columns if c != "hour_start"]
+        newest = closed.groupBy("hour_start").agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+        return newest.select("hour_start", "row.*").select(closed.columns).drop("batch_id")
 
 
 def start_hourly_stream(

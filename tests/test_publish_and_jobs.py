@@ -103,12 +103,9 @@ def test_publish_writes_each_format_in_order(spark, scratch):
 
 def test_daily_job_reads_only_archives_and_replaces_outputs(spark, scratch):
     raw, out = f"{scratch}/raw", f"{scratch}/out"
-    # One archive with a star, a fork and a push on repository 10, at three different hours.
-    _write_gz(f"{raw}/2024-01-05-0.json.gz", [
-        _event("WatchEvent", 1, 10, "00", "started"),
-        _event("ForkEvent", 2, 10, "01", payload=True),
-        _event("PushEvent", 3, 10, "02", payload=True),
-    ])
+    # Made up: two users star repository 88 in one hour, and one of them opens an issue in the next.
+    _write_gz(f"{raw}/2025-03-09-17.json.gz", [_event("WatchEvent", u, 88, "17", "started") for u in (31, 32)])
+    _write_gz(f"{raw}/2025-03-09-18.json.gz", [_event("IssuesEvent", 32, 88, "18", "opened")])
     # Decoys that must not be read: a text file, an uncompressed copy and a sub-folder copy.
     with open(f"{raw}/notes.txt", "w") as f:
         f.write(_event("WatchEvent", 9, 10) + "\n")
@@ -118,8 +115,8 @@ def test_daily_job_reads_only_archives_and_replaces_outputs(spark, scratch):
     _write_gz(f"{raw}/date=2024-01-05/2024-01-05-2.json.gz", [_event("WatchEvent", 6, 10)])
     written = run_daily(spark, raw, out, formats=["csv", "parquet"])
     repo = spark.read.parquet(written[REPO_TABLE]["parquet"]).collect()
-    assert [tuple(r)[1:] for r in repo] == [(10, "org/repo_10", 1, 1, 0, 0)]
-    assert spark.read.parquet(written[USER_TABLE]["parquet"]).count() == 3
+    assert [tuple(r)[1:] for r in repo] == [(88, "org/repo_88", 2, 0, 1, 0)]
+    assert spark.read.parquet(written[USER_TABLE]["parquet"]).count() == 2
     assert publish.read_csv(spark, written[REPO_TABLE]["csv"], REPO_TABLE).count() == 1
 
     # A second run on other data replaces the outputs whole.
@@ -168,25 +165,25 @@ def test_history_refresh_replaces_whole_dates(spark, scratch):
     assert history.read_history(spark, scratch, REPO_TABLE).count() == 3
 
 
-def test_replace_dates_keeps_other_dates_and_is_idempotent(spark):
-    from starling.operators.history import replace_dates
-
-    d = dt.date
-    stored = spark.createDataFrame(
-        [(d(2023, 12, 1), 1, "a", 1, 0, 0, 0), (d(2024, 1, 5), 1, "a", 9, 0, 0, 0), (d(2024, 1, 5), None, None, 0, 0, 0, 0)],
-        REPO_DAILY,
-    )
-    rebuilt = spark.createDataFrame([(d(2024, 1, 5), 2, "b", 3, 0, 0, 0)], REPO_DAILY)
-    once = replace_dates(stored, rebuilt)
-    twice = replace_dates(once, rebuilt)
-    expected = [(d(2023, 12, 1), 1, "a", 1, 0, 0, 0), (d(2024, 1, 5), 2, "b", 3, 0, 0, 0)]
-    assert sorted(map(tuple, once.collect()), key=repr) == sorted(expected, key=repr)
-    assert sorted(map(tuple, twice.collect()), key=repr) == sorted(expected, key=repr)
-
-
 def test_publish_can_partition_parquet_by_date(spark, scratch):
     written = publish.publish(_daily_rows(spark), scratch, REPO_TABLE, formats=["csv", "parquet"], partition_by=["date"])
     folders = sorted(f for f in os.listdir(written["parquet"]) if f.startswith("date="))
     assert folders == ["date=2024-01-05", "date=2024-01-06"]
     assert _same(publish.read_partitioned(spark, written["parquet"], REPO_TABLE), _daily_rows(spark))
     assert _same(publish.read_csv(spark, written["csv"], REPO_TABLE), _daily_rows(spark))
+
+
+def test_default_publish_writes_nothing_without_delta(spark, scratch):
+    if publish.delta_available(spark):
+        pytest.skip("this session has the Delta connector")
+    with pytest.raises(publish.DeltaUnavailableError):
+        publish.publish(_daily_rows(spark), scratch, REPO_TABLE)
+    assert not os.path.exists(scratch)
+
+
+def test_csv_keeps_awkward_names(spark, scratch):
+    day = dt.date(2025, 3, 9)
+    names = ['say "hi"', "a,b", "two\nlines", "", None, " edge "]  # made up for the test
+    df = spark.createDataFrame([(day, i, name, 1, 0, 0, 0) for i, name in enumerate(names)], REPO_DAILY)
+    publish.write_csv(df, scratch)
+    assert _same(read_daily(spark, scratch, "csv", REPO_TABLE), df)

@@ -32,28 +32,19 @@ def _parsed(spark, rows):
     return spark.createDataFrame(data, PARSED_EVENT)
 
 
-# Twenty parsed events over two days and two repositories, with known answers.
-TWO_DAY_EVENTS = [
-    ("2024-01-01", 100, 1, "WatchEvent", "started"),
-    ("2024-01-01", 100, 2, "WatchEvent", "started"),
-    ("2024-01-01", 100, 1, "ForkEvent", None),
-    ("2024-01-01", 100, 1, "IssuesEvent", "opened"),
-    ("2024-01-01", 100, 2, "IssuesEvent", "closed"),
-    ("2024-01-01", 100, 2, "PullRequestEvent", "opened"),
-    ("2024-01-01", 100, 1, "PullRequestEvent", "closed"),
-    ("2024-01-01", 100, 1, "PushEvent", None),
-    ("2024-01-01", 200, 3, "WatchEvent", "started"),
-    ("2024-01-01", 200, 2, "IssuesEvent", "opened"),
-    ("2024-01-01", 200, 3, "IssuesEvent", "opened"),
-    ("2024-01-01", 200, 2, "CreateEvent", None),
-    ("2024-01-02", 100, 1, "WatchEvent", "started"),
-    ("2024-01-02", 100, 1, "WatchEvent", "started"),
-    ("2024-01-02", 100, 3, "PullRequestEvent", "opened"),
-    ("2024-01-02", 100, 3, "DeleteEvent", None),
-    ("2024-01-02", 200, 2, "ForkEvent", None),
-    ("2024-01-02", 200, 3, "ForkEvent", None),
-    ("2024-01-02", 200, 1, "PullRequestEvent", "opened"),
-    ("2024-01-02", 200, 1, "ReleaseEvent", None),
+FRIDAY, SUNDAY = "2025-03-07", "2025-03-09"
+# A made-up weekend: each block of rows puts one counting rule to the test.
+WEEKEND = [
+    *[(FRIDAY, 41, user, "WatchEvent", "started") for user in (5, 6, 8, 5)],  # user 5 stars twice: counts once
+    *[(FRIDAY, 41, 9, "ForkEvent", None)] * 2,  # two forks by one user: one forker
+    *[(FRIDAY, 41, 5, "IssuesEvent", "opened")] * 2,  # issues count each time
+    (FRIDAY, 41, 8, "PullRequestEvent", "opened"),
+    (FRIDAY, 63, 9, "IssueCommentEvent", "created"),  # counts for nothing, but makes its rows
+    *[(SUNDAY, 57, user, "ForkEvent", None) for user in (5, 6)],
+    (SUNDAY, 57, 6, "IssuesEvent", "reopened"),
+    *[(SUNDAY, 57, 8, "PullRequestEvent", "opened")] * 3,
+    (SUNDAY, 57, 8, "PullRequestEvent", "Opened"),  # the action is case-sensitive
+    (SUNDAY, 41, 8, "WatchEvent", "started"),
 ]
 
 
@@ -62,41 +53,64 @@ def _rows(df, cols):
 
 
 def test_repo_daily_answers(spark):
-    got = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
+    got = daily.repo_daily(_parsed(spark, WEEKEND))
     assert got.schema == REPO_DAILY or got.columns == REPO_DAILY.fieldNames()
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    friday, sunday = map(dt.date.fromisoformat, (FRIDAY, SUNDAY))
     assert _rows(got, got.columns) == [
-        (d1, 100, "org/repo_100", 2, 1, 1, 1),
-        (d1, 200, "org/repo_200", 1, 0, 2, 0),
-        (d2, 100, "org/repo_100", 1, 0, 0, 1),
-        (d2, 200, "org/repo_200", 0, 2, 0, 1),
+        (friday, 41, "org/repo_41", 3, 1, 2, 1),
+        (friday, 63, "org/repo_63", 0, 0, 0, 0),
+        (sunday, 41, "org/repo_41", 1, 0, 0, 0),
+        (sunday, 57, "org/repo_57", 0, 2, 0, 3),
     ]
 
 
 def test_user_daily_answers(spark):
-    got = daily.user_daily(_parsed(spark, TWO_DAY_EVENTS))
+    got = daily.user_daily(_parsed(spark, WEEKEND))
     assert got.columns == USER_DAILY.fieldNames()
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    assert _rows(got, got.columns) == [
-        (d1, 1, "user_1", 1, 1, 0),
-        (d1, 2, "user_2", 1, 1, 1),
-        (d1, 3, "user_3", 1, 1, 0),
-        (d2, 1, "user_1", 1, 0, 1),
-        (d2, 2, "user_2", 0, 0, 0),
-        (d2, 3, "user_3", 0, 0, 1),
-    ]
-
-
-def test_reports_over_f1(spark):
-    repo = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
-    user = daily.user_daily(_parsed(spark, TWO_DAY_EVENTS))
-    assert reports.summary_totals(repo).first().asDict() == {"total_stars": 4, "total_forks": 3, "total_issues": 3, "total_prs": 3}
-    totals = {(r["repo_id"]): tuple(r)[2:] for r in reports.repo_totals(repo).collect()}
-    assert totals == {100: (3, 1, 1, 2), 200: (1, 2, 2, 1)}
+    counts = {(str(r["date"]), r["user_id"]): tuple(r)[3:] for r in got.collect()}
+    assert counts == {
+        (FRIDAY, 5): (1, 2, 0), (FRIDAY, 6): (1, 0, 0), (FRIDAY, 8): (1, 0, 1), (FRIDAY, 9): (0, 0, 0),
+        (SUNDAY, 5): (0, 0, 0), (SUNDAY, 6): (0, 0, 0), (SUNDAY, 8): (1, 0, 3),
+    }
+
+
+def test_reports_over_the_weekend(spark):
+    repo, user = daily.repo_daily(_parsed(spark, WEEKEND)), daily.user_daily(_parsed(spark, WEEKEND))
+    assert tuple(reports.summary_totals(repo).first()) == (4, 3, 2, 4)
+    totals = {r["repo_id"]: tuple(r)[2:] for r in reports.repo_totals(repo).collect()}
+    assert totals == {41: (4, 1, 2, 1), 57: (0, 2, 0, 3), 63: (0, 0, 0, 0)}
     top = reports.top_users(reports.user_totals(user), 2).collect()
-    assert [(r["rank"], r["user_id"], r["total_activity"]) for r in top] == [(1, 1, 4), (2, 2, 3)]
-    trend = reports.daily_trend(repo).collect()
-    assert [tuple(r)[1:] for r in trend] == [(3, 1, 3, 1), (1, 2, 0, 2)]
+    assert [(r["rank"], r["user_id"], r["total_activity"]) for r in top] == [(1, 8, 6), (2, 5, 3)]
+    assert [tuple(r)[1:] for r in reports.daily_trend(repo).collect()] == [(3, 1, 2, 1), (1, 2, 0, 3)]
+
+
+def test_only_well_formed_objects_with_typed_fields_are_events(spark):
+    """One line per form that a lenient JSON reader would take; what is expected is worked out by hand."""
+    good = _line("ForkEvent", {"id": 4, "login": "ann"}, {"id": 9, "name": "o/x"})
+    stamp = '"created_at":"2025-03-09T12:00:00Z"'
+    cases = {
+        good + " xyz": "malformed",
+        good + good: "malformed",
+        good + "," + good: "malformed",
+        good.replace('"', "'"): "malformed",
+        "[" + good + "]": "malformed",
+        "null": "malformed",
+        good[:-5]: "malformed",
+        '{"type":123,' + stamp + "}": "missing_type",
+        '{"type":{"a":1},' + stamp + "}": "missing_type",
+        '{"type":"ForkEvent","created_at":"2025-03-09T99:99:99Z"}': "bad_date",
+        '{"type":"ForkEvent","created_at":"2025-03-09\\n"}': "bad_date",
+    }
+    rejected = {r["line"]: r["reason"] for r in events.invalid_lines(_lines(spark, [*cases, good]), keep=["line"]).collect()}
+    assert rejected == cases
+    kept = [
+        '{"type":"ForkEvent","actor":{"id":4,"login":77},' + stamp + "}",  # a number is no login
+        '{"type":"ForkEvent","created_at":"2025-03-09T10:00:00+0530"}',
+        '{"type":"ForkEvent","created_at":"2025-03-09T10:00:00+05"}',
+    ]
+    rows = events.parse_lines(_lines(spark, kept)).collect()
+    assert {(r["user_id"], r["user_login"], str(r["date"])) for r in rows} == {(4, None, SUNDAY), (None, None, SUNDAY)}
+    assert len(rows) == 3
 
 
 def test_parse_rules(spark):
@@ -235,13 +249,13 @@ def test_week_start_is_monday(spark):
 
 
 def test_repo_daily_plan_has_no_expand_or_python(spark):
-    parsed = _parsed(spark, TWO_DAY_EVENTS)
+    parsed = _parsed(spark, WEEKEND)
     plan = daily.repo_daily(parsed)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and "Python" not in plan
 
 
 def test_leaderboard_is_a_top_n_not_a_sort(spark):
-    repo = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
+    repo = daily.repo_daily(_parsed(spark, WEEKEND))
     top = reports.top_repos(reports.repo_totals(repo), "num_stars", 3)
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
@@ -249,15 +263,15 @@ def test_leaderboard_is_a_top_n_not_a_sort(spark):
 
 
 def test_display_labels(spark):
-    user = daily.user_daily(_parsed(spark, TWO_DAY_EVENTS))
+    user = daily.user_daily(_parsed(spark, WEEKEND))
     top = reports.with_labels(reports.top_users(reports.user_totals(user), 2), reports.TOP_USER_LABELS)
     assert top.columns == ["rank", "user_id", "User", "Stars Given", "Issues Opened", "PRs Opened", "Total"]
-    trend = reports.with_labels(reports.daily_trend(daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))), reports.TREND_LABELS)
+    trend = reports.with_labels(reports.daily_trend(daily.repo_daily(_parsed(spark, WEEKEND))), reports.TREND_LABELS)
     assert trend.columns == ["date", "Stars", "Forks", "Issues Created", "PRs Created"]
 
 
 def test_empty_range_gives_zero_totals_and_empty_boards(spark):
-    repo = daily.repo_daily(_parsed(spark, TWO_DAY_EVENTS))
+    repo = daily.repo_daily(_parsed(spark, WEEKEND))
     empty = reports.report_range(repo, repo, "2030-01-01", "2030-01-31")
     assert tuple(reports.summary_totals(empty).first()) == (0, 0, 0, 0)
     assert reports.top_repos(reports.repo_totals(empty), "num_forks", 5).count() == 0
@@ -283,22 +297,15 @@ def test_hours_of_names_and_timestamps_are_zone_free(spark):
                    dt.datetime(2024, 1, 5, 10), None, None, None, None]
 
 
-def test_raw_events_of_one_day(spark):
-    made_up = [  # nine raw events on 2024-01-05 between 10:00 and 16:00 UTC
-        _line("WatchEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, "started", "2024-01-05T10:00:00Z"),
-        _line("WatchEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, "started", "2024-01-05T11:00:00Z"),
-        _line("WatchEvent", {"id": 2, "login": "user_2"}, {"id": 100, "name": "org/repo_100"}, "started", "2024-01-05T12:00:00Z"),
-        _line("ForkEvent", {"id": 3, "login": "user_3"}, {"id": 100, "name": "org/repo_100"}, None, "2024-01-05T13:00:00Z"),
-        _line("IssuesEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, "opened", "2024-01-05T14:00:00Z"),
-        _line("IssuesEvent", {"id": 2, "login": "user_2"}, {"id": 100, "name": "org/repo_100"}, "closed", "2024-01-05T15:00:00Z"),
-        _line("PushEvent", {"id": 1, "login": "user_1"}, {"id": 100, "name": "org/repo_100"}, None, "2024-01-05T16:00:00Z"),
-        _line("IssuesEvent", {"id": 3, "login": "user_3"}, {"id": 200, "name": "org/repo_200"}, "closed", "2024-01-05T10:30:00Z"),
-        _line("PullRequestEvent", {"id": 2, "login": "user_2"}, {"id": 200, "name": "org/repo_200"}, "opened", "2024-01-05T11:30:00Z"),
+def test_raw_lines_reach_both_daily_tables(spark):
+    owner, guest = {"id": 71, "login": "olive"}, {"id": 72, "login": "pavel"}
+    made_up = [  # one repository renamed during the day, an unknown user, and a second star after the renaming
+        _line("WatchEvent", guest, {"id": 300, "name": "kiln/clay"}, "started", "2025-06-02T00:00:00Z"),
+        _line("WatchEvent", guest, {"id": 300, "name": "kiln/stone"}, "started", "2025-06-02T18:45:09Z"),
+        _line("IssuesEvent", None, {"id": 300, "name": "kiln/stone"}, "opened", "2025-06-02T23:59:59+02:00"),
+        _line("PullRequestEvent", owner, {"id": 300, "name": "kiln/stone"}, "opened", "2025-06-02T07:10:00Z"),
     ]
     parsed = events.parse_lines(_lines(spark, made_up))
-    repo = {r["repo_id"]: tuple(r)[3:] for r in daily.repo_daily(parsed).collect()}
-    assert repo == {100: (2, 1, 1, 0), 200: (0, 0, 0, 1)}
-    user = {r["user_id"]: tuple(r)[3:] for r in daily.user_daily(parsed).collect()}
-    assert user == {1: (1, 1, 0), 2: (1, 0, 1), 3: (0, 0, 0)}
-    scores = {r["user_id"]: r["total_activity"] for r in reports.user_totals(daily.user_daily(parsed)).collect()}
-    assert scores[3] == 0  # only forked and closed an issue
+    assert {tuple(r)[2:] for r in daily.repo_daily(parsed).collect()} == {("kiln/clay", 1, 0, 0, 0), ("kiln/stone", 1, 0, 1, 1)}
+    # Both names are one repository, so pavel starred one project.
+    assert {tuple(r)[1:] for r in daily.user_daily(parsed).collect()} == {(72, "pavel", 1, 0, 0), (None, None, 0, 1, 0), (71, "olive", 0, 0, 1)}

@@ -10,14 +10,21 @@ from hypothesis import strategies as st
 
 from starling.functions.timeparts import epoch_hour_start, event_date, event_epoch_hour
 
-_PREFIX = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?")
+_TIME = re.compile(r"([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.][0-9]+)?)?")
 _FULL = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?")
 
 
 def expected_date(text):
     """The day written at the start of the text, if the text is a date optionally followed by T and a time."""
-    if text is None or not _PREFIX.fullmatch(text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text[:10]):
         return None
+    if text[10:]:
+        time = _TIME.match(text, 11)
+        if text[10] != "T" or not time or int(time[1]) > 23 or int(time[2]) > 59 or int(time[3] or 0) > 59:
+            return None
+        zone = text[time.end() :].removeprefix(" ")
+        if text[time.end() :] and not (zone and re.match(r"[A-Za-z+\[-]", zone) and not re.search(r"[\r\n]", zone)):
+            return None
     try:
         return dt.date.fromisoformat(text[:10])
     except ValueError:
@@ -49,7 +56,7 @@ offsets = st.one_of(
     st.just(""),
     st.just("Z"),
     st.builds(lambda s, h, m: f"{s}{h}:{m}", st.sampled_from("+-"), two, two),
-    st.builds(lambda h, m: f"+{h}{m}", two, two),  # offset without a colon: not a valid form
+    st.builds(lambda h, m: f"+{h}{m}", two, two),  # offset without a colon: read for the date, not for the hour
 )
 fractions = st.one_of(st.just(""), st.integers(0, 999999).map(lambda n: f".{n}"))
 times = st.builds(lambda h, m, s, f, o: f"T{h}:{m}:{s}{f}{o}", two, two, two, fractions, offsets)
