@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, embeddings, mixing, quality, simhash, token_files, toxicity
+from starling.llm import decontamination, embeddings, licences, mixing, quality, simhash, token_files, toxicity
 from starling.plans.workspace import fresh_folder
 
 
@@ -68,3 +68,8 @@ def tokenizer_definition(path: str | None = None) -> str:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in the documents."""
     return decontamination.benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences declared in the documents."""
+    return licences.licence_notices(table(spark, tables_dir, "documents"))
