@@ -68,11 +68,16 @@ def licence_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
         return docs.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("similarity")).limit(0)
     sizes = [len(pairs) for _, pairs in known]
     words = sorted(set().union(*(telling_words(pairs, similarity) for _, pairs in known)))
-    lowered = docs.select("doc_id", "text", F.explode(F.array(F.lower("text"))).alias("lowered"))
-    possible = lowered.where(reduce(or_, [F.col("lowered").contains(word) for word in words]))
+
+    def telling(rows: DataFrame, column: str) -> DataFrame:
+        lowered = rows.withColumn("lowered", F.explode(F.array(F.lower(column))))
+        return lowered.where(reduce(or_, [F.col("lowered").contains(word) for word in words])).drop("lowered")
+
+    possible = telling(docs.select("doc_id", "text"), "text")
     # A paragraph is worth a look of its own only if it has several lines.
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda part: part.contains("\n"))
     units = possible.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("unit"))
+    units = telling(units, "unit")
     # Repeated pairs count once, so only the lower bound on sizes holds for the number of words too.
     count = F.regexp_count("unit", F.lit(r"[\p{L}\p{N}]+"))
     # One-row generators keep the words and the pairs from being built again wherever they are used.
