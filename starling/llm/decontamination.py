@@ -1,8 +1,8 @@
 """Find benchmark items inside training documents: BM25 over an index of the items, then word overlap.
 
 Each passage of a document is a query against the index. Scores are shares of an item's score for its own
-text, so one threshold serves all items. Passages whose terms can't reach it, by the largest weight of
-each, are skipped at once; for the others only blocks of items whose own maxima reach it are scored.
+text, so one threshold serves all items. Passages in which no block of items can reach it, by the largest weight of each term in the
+block, are skipped; for the others only the blocks that can are scored.
 Items that score high enough are verified by the word sequences of question and answer.
 """
 
@@ -25,7 +25,9 @@ SHINGLE, OVERLAP = 5, 0.8
 SCORE = 0.5
 K1, B = 1.2, 0.75
 #: Items in one block of the index, and in one index; more items are searched by several indexes in turn.
-ITEM_BLOCK, INDEX_ITEMS = 16, 50_000
+ITEM_BLOCK, INDEX_ITEMS = 4, 50_000
+#: Words times blocks of items that bounds are computed for at once.
+CELLS_AT_ONCE = 4_000_000
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -34,7 +36,7 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 
 
 class ItemIndex:
-    """Inverted index with a weight per item, the largest weight per block of items, and that of each term."""
+    """Inverted index with a weight per item and the largest weight per block of items."""
 
     def __init__(self, items: list[tuple[object, str]]):
         self.items = [(item, words) for item, text in items if (words := WORD.findall((text or "").lower()))]
@@ -56,7 +58,11 @@ class ItemIndex:
         for numbers, weights in self.postings:
             own, starts = np.unique(numbers // ITEM_BLOCK, return_index=True)
             self.blocks.append((own, np.maximum.reduceat(weights, starts)))
-        self.most = np.array([weights.max() for _, weights in self.postings] + [0.0])
+        self.block_ends = np.cumsum([len(own) for own, _ in self.blocks], dtype=np.int64)
+        self.block_starts = self.block_ends - [len(own) for own, _ in self.blocks]
+        self.block_numbers = np.concatenate([np.zeros(0, np.int64), *(own for own, _ in self.blocks)])
+        self.block_most = np.concatenate([np.zeros(0), *(most for _, most in self.blocks)])
+        self.block_count = max(1, -(-len(self.items) // ITEM_BLOCK))
 
     def above(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """Items, with their scores, for which the passage's distinct terms reach the threshold."""
@@ -68,20 +74,41 @@ class ItemIndex:
         scores = np.bincount(numbers[open_], weights[open_])
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= SCORE)]
 
+    def limits(self, terms: np.ndarray, passages: int) -> np.ndarray:
+        """The most that any item can score in each passage: the largest sum, over the blocks of items, of the
+        passage's distinct terms' maxima in the block. A word lies in two passages at most."""
+        at = np.flatnonzero(terms < len(self.postings))
+        own = terms[at]
+        order = np.argsort(own.astype(np.uint16) if len(self.postings) < 1 << 16 else own, kind="stable")
+        before = np.full(len(at), -1)
+        again = own[order[1:]] == own[order[:-1]]
+        before[order[1:][again]] = at[order[:-1][again]]
+        best = np.zeros(passages)
+        step = max(1, CELLS_AT_ONCE // (self.block_count * self.longest))
+        for low in range(0, passages, step):
+            high = min(passages, low + step)
+            near = slice(*np.searchsorted(at, [low * self.longest, (high + 1) * self.longest]))
+            sums = np.zeros((high - low) * self.block_count)
+            for passage in (at[near] // self.longest, at[near] // self.longest - 1):
+                first = (passage >= low) & (passage < high) & (before[near] < passage * self.longest)
+                term, passage = own[near][first], passage[first] - low
+                many = self.block_ends[term] - self.block_starts[term]
+                place = np.arange(many.sum()) + np.repeat(self.block_starts[term] - np.cumsum(many) + many, many)
+                sums += np.bincount(np.repeat(passage * self.block_count, many) + self.block_numbers[place], self.block_most[place], len(sums))
+            best[low:high] = sums.reshape(high - low, -1).max(axis=1, initial=0)
+        return best
+
     def search(self, text: str) -> dict[int, tuple[float, float]]:
         """Items found in a whole text, with their best score and overlap. Passages overlap by the longest item."""
         words = WORD.findall(text.lower())
         get, unknown = self.terms.get, len(self.postings)
         terms = np.fromiter((get(word, unknown) for word in words), np.int64, len(words))
-        sums = np.concatenate([[0.0], np.cumsum(self.most[terms])])
         starts = np.arange(0, max(1, len(words) - self.longest + 1), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(words))
         found: dict[int, tuple[float, float]] = {}
-        for start, end in zip(*(x[sums[ends] - sums[starts] >= SCORE - 1e-9].tolist() for x in (starts, ends))):
+        for passage in np.flatnonzero(self.limits(terms, len(starts)) >= SCORE - 1e-9).tolist():
+            start, end = passage * self.longest, min((passage + 2) * self.longest, len(words))
             own = np.unique(terms[start:end])
             own = own[own < unknown]
-            if self.most[own].sum() < SCORE:
-                continue
             here = None
             for item, score in self.above(own):
                 here = here or (shingles(words[start:end]) if end - start > SHINGLE else {tuple(words[start:end])}, set(words[start:end]))
