@@ -210,7 +210,7 @@ def partitioned_daily_publish(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def multi_format_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the rebuilt user table in every available format; return the Parquet copy."""
+    """Publish the rebuilt user table as CSV and Parquet; return the Parquet copy."""
     root = fresh_folder(spark, "multi-format")
     written = publish_plan.publish(user_daily(spark, tables_dir), root, USER_TABLE, formats=["csv", "parquet"])
     return spark.read.parquet(written["parquet"])
