@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, embeddings, licences, mixing, quality, simhash, token_files, toxicity
+from starling.llm import decontamination, embeddings, licences, mixing, quality, repeated_bytes, simhash, token_files, toxicity
 from starling.plans.workspace import fresh_folder
 
 
@@ -73,3 +73,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences declared in the documents."""
     return licences.licence_notices(table(spark, tables_dir, "documents"))
+
+
+def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and checksum of what stays of every document once strings of 100 bytes seen earlier are removed."""
+    cut = repeated_bytes.cut_repeats(table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
+    return cut.withColumn("n_removed", n_removed).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
