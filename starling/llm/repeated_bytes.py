@@ -6,7 +6,8 @@ judged on the texts as given.
 
 Texts are cut so that equal strings meet without sorting the whole corpus at once. Each string is filed under its
 anchor, the short core inside it with the smallest hash, and neighbours with the same anchor travel as one piece.
-Only pieces whose anchor occurs twice are compared. Copies of a piece are counted once; the different pieces of
+Only pieces whose anchor occurs twice are compared. Copies of a piece, known by two 64-bit hashes,
+are settled by the place of the first; the different pieces of
 each anchor form a small text whose Burrows-Wheeler transform is searched backwards, by strings of growing length,
 until what is still together shares ``length`` bytes.
 """
@@ -49,33 +50,24 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Stretches of repeated bytes, possibly overlapping: ``doc``, ``body`` (a hash of the text), ``begin``, ``end``."""
-    spark = docs.sparkSession
-    texts = _bodies(docs).withColumn("row", F.xxhash64("doc", "text"))
-    anchors = texts.select("row", "text").mapInArrow(partial(_anchors, length=length), "row long, anchor long, cut long")
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    cuts = anchors.join(repeated, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "cut")).alias("cuts"))
-    found = texts.join(cuts, "row").select(*PLACE, "text", "cuts")
-    pieces = _stored(
-        found.mapInArrow(partial(_pieces, length=length), "doc long, body long, begin long, anchor long, piece binary")
-        .withColumn("content", F.xxhash64("piece"))
-    )
+    texts = _bodies(docs).select(*PLACE, "text")
+    anchors = texts.mapInArrow(partial(_anchors, length=length), "doc long, body long, begin long, end long, anchor long, content long")
+    repeated = _stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    pieces = _stored(anchors.join(repeated, "anchor"))
     first = _stored(
-        pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE, "begin", "piece")).alias("first"))
-        .select("anchor", "content", "first.*")
+        pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE, "begin", "end")).alias("first")).select("anchor", "content", "first.*")
     )
     origin = first.select("anchor", "content", F.struct(*PLACE, "begin").alias("origin"))
     copies = (
-        pieces.select("anchor", "content", *PLACE, "begin", (F.col("begin") + F.length("piece")).alias("end"))
-        .join(origin, ["anchor", "content"]).where(F.struct(*PLACE, "begin") != F.col("origin"))
-        .select(*PLACE, "begin", "end")
+        pieces.join(origin, ["anchor", "content"]).where(F.struct(*PLACE, "begin") != F.col("origin")).select(*PLACE, "begin", "end")
     )
-    kinds = first.groupBy("anchor").count().where("count > 1")
-    mixed = first.join(kinds, "anchor")
-    few = mixed.where(F.col("count") <= CROWDED).select("anchor", *PLACE, "begin", "piece")
-    searched = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    kinds = first.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"), F.count("*").alias("kinds")).where("kinds > 1")
+    cuts = first.join(kinds, "anchor").groupBy(PLACE).agg(F.collect_list(F.struct("anchor", "begin", "end", "crowded")).alias("cuts"))
+    mixed = _stored(texts.join(cuts, PLACE).mapInArrow(_pieces, "doc long, body long, begin long, anchor long, crowded boolean, piece binary"))
+    searched = mixed.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         partial(_search, length=length), "doc long, body long, begin long, end long"
     )
-    return _stored(copies.unionByName(searched).unionByName(_crowded(mixed.where(F.col("count") > CROWDED), length)))
+    return copies.unionByName(searched).unionByName(_crowded(mixed.where("crowded"), length))
 
 
 def _crowded(pieces: DataFrame, length: int) -> DataFrame:
@@ -111,8 +103,8 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def cut_by_anchor(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and anchor of the pieces that hold every string of ``length`` bytes, none across ``ends``."""
+def cut_by_anchor(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Begin, end, anchor and a hash of the pieces that hold every string of ``length`` bytes, none across ``ends``."""
     core = 1 << (max(length // 2, 1).bit_length() - 1)
     found = []
     for left in range(0, max(len(data) - length + 1, 0), SLICE):
@@ -139,31 +131,35 @@ def cut_by_anchor(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
         stops = np.append(starts[1:], len(position))
         inside = position[starts] >= 0
         starts, stops = starts[inside], stops[inside]
-        found.append((left + starts, left + stops + length - 1, hashes[position[starts]].view(np.int64)))
+        last = stops + length - 1 - core
+        content = (last - starts).astype(np.uint64)
+        for shift in range(0, 2 * length, core):  # the hashes of cores that cover the piece
+            content = (content ^ hashes[np.minimum(starts + shift, last)]) * np.uint64(0x9FB21C651E98DF25)
+            content ^= content >> np.uint64(29)
+        found.append((left + starts, left + stops + length - 1, hashes[position[starts]].view(np.int64), content.view(np.int64)))
     if not found:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = _bytes_of(batch.column("text"))
-        begin, end, anchor = cut_by_anchor(data, offsets[1:], length)
+        begin, end, anchor, content = cut_by_anchor(data, offsets[1:], length)
         which = np.searchsorted(offsets, begin, side="right") - 1
-        cut = (begin - offsets[which]) * (2 * length) + end - begin
-        rows = batch.column("row").to_numpy(zero_copy_only=False)[which]
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(anchor), pa.array(cut)], ["row", "anchor", "cut"])
+        places = [batch.column(name).take(pa.array(which)) for name in PLACE]
+        found = [pa.array(column) for column in (begin - offsets[which], end - offsets[which], anchor, content)]
+        yield pa.RecordBatch.from_arrays([*places, *found], [*PLACE, "begin", "end", "anchor", "content"])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    names = ["doc", "body", "begin", "anchor", "piece"]
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc, body, text, cuts in zip(*(batch.column(name) for name in (*PLACE, "text", "cuts"))):
             text, cuts = text.as_py(), cuts.values
-            begin, size = np.divmod(cuts.field("cut").to_numpy(), 2 * length)
-            piece = pa.array([text[b : b + s] for b, s in zip(begin.tolist(), size.tolist())], pa.binary())
+            begin, anchor, crowded = (cuts.field(name) for name in ("begin", "anchor", "crowded"))
+            piece = pa.array([text[b:e] for b, e in zip(begin.to_pylist(), cuts.field("end").to_pylist())], pa.binary())
             same = [pa.array(np.full(len(begin), value.as_py())) for value in (doc, body)]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(begin), cuts.field("anchor"), piece], names)
+            yield pa.RecordBatch.from_arrays([*same, begin, anchor, crowded, piece], [*PLACE, "begin", "anchor", "crowded", "piece"])
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -211,7 +207,10 @@ def _repeats_in(pieces: pa.Table, length: int) -> pa.RecordBatch:
     doc, body, begin = (pieces[name].to_numpy() for name in (*PLACE, "begin"))
     order = np.lexsort((begin[which] + shift, body[which], doc[which], group))
     group, which, shift = group[order], which[order], shift[order]
-    later = np.diff(group, prepend=-1) == 0
+    firsts = np.flatnonzero(np.diff(group, prepend=-1))
+    firsts = np.repeat(firsts, np.diff(np.append(firsts, len(group))))
+    place = np.stack([doc[which], body[which], begin[which] + shift])
+    later = (place != place[:, firsts]).any(axis=0)
     which, shift = which[later], shift[later]
     order = np.lexsort((shift, which))
     which, shift = which[order], shift[order]
