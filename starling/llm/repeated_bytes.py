@@ -6,10 +6,9 @@ judged on the texts as given.
 
 Texts are cut so that equal strings meet without sorting the whole corpus at once. Each string is filed under its
 anchor, the short core inside it with the smallest hash, and neighbours with the same anchor travel as one piece.
-Only pieces whose anchor occurs twice are compared. Copies of a piece, known by two 64-bit hashes,
-are settled by the place of the first; the different pieces of
-each anchor form a small text whose Burrows-Wheeler transform is searched backwards, by strings of growing length,
-until what is still together shares ``length`` bytes.
+Only pieces whose anchor occurs twice are compared. Copies of a piece, known by two 64-bit hashes, are settled by
+the place of the first one; the different pieces of each anchor form a small text whose Burrows-Wheeler transform is
+searched backwards, by strings of growing length, until what is still together shares ``length`` bytes.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 from starling.plans.workspace import fresh_folder
 
 #: Window starts hashed at once; a power of two, since hashes share a word with positions.
-SLICE = 1 << 18
+SLICE = 1 << 15
 #: Symbols in one transform, about 100 bytes of memory each.
-TRANSFORM_SYMBOLS = 1 << 20
+TRANSFORM_SYMBOLS = 1 << 18
 #: Anchors with more different pieces than this compare single strings, spread over all tasks.
 CROWDED = 1000
 
@@ -223,12 +222,14 @@ def _repeats_in(pieces: pa.Table, length: int) -> pa.RecordBatch:
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in order, by doubling the compared length where suffixes still tie."""
-    n, width = len(symbols), 7
-    padded = np.concatenate([symbols, np.zeros(width, np.int64)])
+    n, used = len(symbols), np.bincount(symbols) > 0
+    bits = int(used.sum()).bit_length()
+    width = 63 // bits  # symbols that fit in one number
+    padded = np.concatenate([np.cumsum(used)[symbols], np.zeros(width, np.int64)])
     key = np.zeros(n, np.int64)
     for shift in range(width):
-        key = key << 9 | padded[shift : shift + n]
-    suffixes = np.argsort(key, kind="stable")
+        key = key << bits | padded[shift : shift + n]
+    suffixes = np.argsort(key)
     key, tied, rank = key[suffixes], np.arange(n), np.zeros(n, np.int64)
     while True:
         new = np.diff(key, prepend=key[:1] - 1) != 0
@@ -239,7 +240,7 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
         starts = suffixes[tied]
         after = np.where(starts + width < n, rank[np.minimum(starts + width, n - 1)] + 1, 0)
         key = rank[starts] * (n + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         suffixes[tied], key, width = starts[order], key[order], 2 * width
 
 
@@ -254,7 +255,7 @@ def strings_sharing(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     suffixes = sort_suffixes(symbols)
     n = len(suffixes)
     before = symbols[suffixes - 1]
-    order = np.argsort(before, kind="stable")
+    order = np.argsort(before.astype(np.uint16), kind="stable")
     extended = np.empty(n, np.int64)
     extended[order] = np.arange(n)
     same = np.diff(before[order]) == 0
