@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, embeddings, licences, mixing, quality, repeated_bytes, simhash, token_files, toxicity
+from starling.llm import decontamination, embeddings, licences, mixing, passages, quality, repeated_bytes, simhash, token_files, toxicity
 from starling.plans.workspace import fresh_folder
 
 
@@ -86,3 +86,19 @@ def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id that shared passages lead to, and how many of its words they cover."""
+    shared = passages.shared_passages(table(spark, tables_dir, "documents"))
+    zero = F.lit(0).cast("long")
+    shared_words = F.aggregate(
+        "passages",
+        F.struct(zero.alias("words"), zero.alias("end")),
+        lambda done, run: F.struct(
+            (done["words"] + F.greatest(zero, run["end"] - F.greatest(run["begin"], done["end"]))).alias("words"),
+            F.greatest(done["end"], run["end"]).alias("end"),
+        ),
+        lambda done: done["words"],
+    )
+    return shared.select("doc_id", "component_id", shared_words.alias("shared_words"), "passages")
