@@ -178,6 +178,13 @@ def approx_top_starred_repos(
     return sketch_ops.approx_top_starred_repos(_events(spark, tables_dir), k, start, end)
 
 
+def stored_stargazer_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a mergeable summary of each repository's daily stargazers, and return the estimates it gives."""
+    path = fresh_folder(spark, "stargazer-sketches")
+    sketch_ops.daily_stargazer_sketches(_events(spark, tables_dir)).write.parquet(path)
+    return sketch_ops.stargazers_to_date(spark.read.parquet(path))
+
+
 # --- publishing ----------------------------------------------------------------------------
 
 
@@ -304,6 +311,16 @@ def weekly_user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.weekly_user_totals(_user_store(spark, tables_dir))
 
 
+def weekly_trending_repos(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Per stored week, the N repositories (20 by default) that gained most stars against the week before."""
+    return report_ops.weekly_trending_repos(_repo_store(spark, tables_dir), n)
+
+
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active again in later weeks, by the week in which they were first active."""
+    return report_ops.weekly_user_retention(_user_store(spark, tables_dir))
+
+
 def store_date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days inside the stored table's span without rows."""
     return report_ops.store_date_gaps(_repo_store(spark, tables_dir))
@@ -324,6 +341,11 @@ def archive_file_selection(spark: SparkSession, tables_dir: str, folder: str = L
     return select_archives(_listing(spark, tables_dir), folder)
 
 
+def hourly_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly files, with their URLs, of every month asked for in ``download_requests``."""
+    return landing_ops.requested_hours(table(spark, tables_dir, "download_requests"))
+
+
 def missing_hours(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH, folder: str = LANDING_FOLDER) -> DataFrame:
     """Hourly files of a month (January 2024 by default) that have not landed."""
     manifest = landing_ops.hourly_manifest(spark, month)

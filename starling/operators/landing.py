@@ -22,7 +22,7 @@ from starling.sources.archives import base_name, is_selected_archive
 # Public host of the hourly event archives, used as the default prefix of manifest URLs.
 DEFAULT_BASE_URL = "https://data.gharchive.org"
 
-_MONTH = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+_MONTH = r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def hourly_manifest(spark: SparkSession, month: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -31,10 +31,19 @@ def hourly_manifest(spark: SparkSession, month: str, base_url: str = DEFAULT_BAS
     Names have a zero-padded day and an unpadded hour, e.g. ``2024-01-05-7.json.gz``.
     ``month`` must be ``YYYY-MM``.
     """
-    if not _MONTH.match(month):
+    if not re.fullmatch(_MONTH, month):
         raise ValueError(f"month must be YYYY-MM, got {month!r}")
-    first = F.lit(f"{month}-01").cast("date")
-    days = spark.range(1).select(F.explode(F.sequence(first, F.last_day(first))).alias("date"))
+    return requested_hours(spark.range(1).select(F.lit(month).alias("month")), base_url)
+
+
+def requested_hours(requests: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The hourly archives of every month in ``requests(month)``, each month once.
+
+    A request that isn't exactly ``YYYY-MM`` asks for nothing.
+    """
+    months = requests.where(F.col("month").rlike(rf"\A{_MONTH}\z")).select("month").distinct()
+    first = F.concat("month", F.lit("-01")).cast("date")
+    days = months.select(F.explode(F.sequence(first, F.last_day(first))).alias("date"))
     hours = days.select("date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     name = F.concat(F.col("date").cast("string"), F.lit("-"), F.col("hour").cast("string"), F.lit(".json.gz"))
     return hours.select(

@@ -164,6 +164,47 @@ def weekly_user_totals(user_daily: DataFrame) -> DataFrame:
     return _weekly(user_daily, "user_id", "user_login", USER_METRICS)
 
 
+def weekly_trending_repos(repo_daily: DataFrame, n: int = 20) -> DataFrame:
+    """Per week, the ``n`` repositories that gained most stars against the week before.
+
+    A repository is its id, so a rename is no gain. Weeks whose preceding week starts before the table does
+    are left out: they have nothing whole to compare with. Ties go to the lower id.
+    """
+    if n < 1:
+        raise ValueError("N must be a positive integer")
+    named = repo_daily.where(F.col("repo_id").isNotNull() & F.col("repo_name").isNotNull())
+    weekly = named.groupBy("repo_id", week_start("date").alias("week_start")).agg(
+        F.max("repo_name").alias("repo_name"), _long_sum("num_stars").alias("num_stars")
+    )
+    before = Window.partitionBy("repo_id").orderBy("week_start")
+    follows = F.lag("week_start").over(before) == F.date_sub("week_start", 7)
+    previous = F.when(follows, F.lag("num_stars").over(before)).otherwise(0)
+    order = Window.partitionBy("week_start").orderBy(F.col("gain").desc(), "repo_id")
+    return (
+        weekly.withColumn("previous_stars", previous)
+        .where(F.date_sub("week_start", 7) >= named.select(F.min("date")).scalar())
+        .withColumn("gain", F.col("num_stars") - F.col("previous_stars"))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= n)
+        .select("week_start", "rank", "repo_id", "repo_name", "num_stars", "previous_stars", "gain")
+    )
+
+
+def weekly_user_retention(user_daily: DataFrame) -> DataFrame:
+    """How many users of each cohort, the users first active in one week, are active again so many weeks later.
+
+    A user is its id, whatever the login, and is active on every day that has a row.
+    """
+    dated = user_daily.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+    weeks = dated.select("user_id", week_start("date").alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id")).alias("cohort_week")
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    active = weeks.select("week", cohort).groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("active_users"))
+    # All users of a cohort are active in its first week.
+    everyone = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "weeks_later", everyone.alias("cohort_users"), "active_users")
+
+
 def store_date_gaps(repo_daily: DataFrame) -> DataFrame:
     """Days inside the table's span with no row, with the stored days around each gap.
 
@@ -217,6 +258,21 @@ def _section(df: DataFrame, section: str, mapping: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
+def _repo_leaderboards(totals: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` repositories by each metric: one row per repository and metric, ranked within the metric.
+
+    Spark cuts every task's rows to the first ``n`` per metric before it shuffles them.
+    """
+    if n < 1:
+        raise ValueError("N must be a positive integer")
+    entries = F.array(*[F.struct(F.lit(_REPO_SECTION[m]).alias("section"), F.col(m).alias("value")) for m in REPO_METRICS])
+    order = Window.partitionBy("section").orderBy(F.col("value").desc(), "repo_id", "repo_name")
+    ranked = totals.select("repo_id", "repo_name", F.inline(entries)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    own = {_METRIC_LABEL[m]: F.when(F.col("section") == _REPO_SECTION[m], F.col("value")) for m in REPO_METRICS}
+    columns = {"section": F.col("section"), "rank": F.col("rank"), "entity_id": F.col("repo_id"), "entity_name": F.col("repo_name")} | own
+    return ranked.select(*[columns.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in DASHBOARD_COLUMNS])
+
+
 def dashboard_report(
     repo_daily: DataFrame,
     user_daily: DataFrame,
@@ -227,12 +283,10 @@ def dashboard_report(
     """The whole report page as one tagged table: totals, five leaderboards and the trend.
 
     The date range applies to both tables and defaults to the repository table's bounds. The
-    repository range is filtered once and its per-repository totals computed once for all four
-    leaderboards; Spark reuses the common exchange across the union.
+    per-repository totals are computed once for all four leaderboards.
     """
     repo_f = report_range(repo_daily, repo_daily, start, end)
     user_f = report_range(user_daily, repo_daily, start, end)
-    totals = repo_totals(repo_f)
     parts = [
         _section(
             summary_totals(repo_f),
@@ -240,14 +294,7 @@ def dashboard_report(
             {"stars": "total_stars", "forks": "total_forks", "issues": "total_issues", "prs": "total_prs"},
         )
     ]
-    for metric in REPO_METRICS:
-        parts.append(
-            _section(
-                top_repos(totals, metric, n),
-                _REPO_SECTION[metric],
-                {"rank": "rank", "entity_id": "repo_id", "entity_name": "repo_name", _METRIC_LABEL[metric]: metric},
-            )
-        )
+    parts.append(_repo_leaderboards(repo_totals(repo_f), n))
     parts.append(
         _section(
             top_users(user_totals(user_f), n),

@@ -1,35 +1,23 @@
 """Approximate counts with small, mergeable state, for archives too large to count exactly.
 
 - Daily active users: HyperLogLog++ (``approx_count_distinct``), partial per task, merged per day.
-- Period stargazers: one HLL sketch per repository and day (``hll_sketch_agg``); sketches of any
-  set of days union into the period's estimate (``hll_union_agg``), so daily sketches can be
-  stored once and re-used for every range.
-- Most-starred repositories: a Misra-Gries frequent-items summary per task with a fixed number of
-  counters. Each task streams its Arrow batches through the summary in bounded memory; the
-  summaries of all tasks are summed per repository. Every estimate undercounts by at most
-  ``T / (counters + 1)`` where ``T`` is the number of star events, so with 2,000 counters the error
-  stays below 0.05% of ``T`` and the top k are found up to that error.
+- Period stargazers: one HLL sketch per repository; or one per repository and day, stored once and
+  united for any range of days (``hll_union_agg``).
+- Most-starred repositories: the engine's frequent-items summary (``approx_top_k``), which tracks a
+  fixed number of repositories per task. With 10,000 tracked, an estimate is off by about 0.02% of all
+  star events at most, and exact while there are fewer repositories than that.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.quality import star_rows
-
-# The summary function runs in Python workers; ship it by value so executors need only pandas
-# and numpy, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from starling.operators.reports import between_dates
 
 HLL_LG_CONFIG_K = 14  # 2^14 buckets: about 0.8% relative standard error once a sketch is dense.
-MISRA_GRIES_COUNTERS = 2000
+TRACKED_REPOS = 10_000
 
 
 def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -51,41 +39,44 @@ def daily_stargazer_sketches(events: DataFrame, start=None, end=None) -> DataFra
 
 def approx_period_stargazers(events: DataFrame, start=None, end=None) -> DataFrame:
     """Per (repo_id, repo_name): estimated distinct stargazers over the range, exact star events."""
-    daily = daily_stargazer_sketches(events, start, end)
-    return daily.groupBy("repo_id", "repo_name").agg(
+    stars = star_rows(events, start, end).where(F.col("repo_name").isNotNull())
+    return stars.groupBy("repo_id", "repo_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_CONFIG_K)).alias("stargazers_estimate"),
+        F.count(F.lit(1)).alias("star_events"),
+    )
+
+
+def period_stargazers_from_sketches(daily: DataFrame, start=None, end=None) -> DataFrame:
+    """``approx_period_stargazers`` answered from stored ``daily_stargazer_sketches`` alone."""
+    return between_dates(daily, start, end).groupBy("repo_id", "repo_name").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("stargazers_estimate"),
         F.sum("star_events").cast("long").alias("star_events"),
     )
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["repo_id"].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                # Keep the summary at `counters` entries: subtract the (counters+1)-th largest
-                # count from every entry and drop those that fall to zero or below.
-                cut = np.partition(summary.to_numpy(), len(summary) - counters - 1)[len(summary) - counters - 1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"repo_id": summary.index.astype("int64"), "count": summary.to_numpy().astype("int64")})
+def stargazers_to_date(daily: DataFrame) -> DataFrame:
+    """Per stored daily sketch: estimated stargazers of that day, and of all days up to it.
 
-    return summarize
+    A repository has one row per day, so a window holds a few thousand sketches at most.
+    """
+    so_far = Window.partitionBy("repo_id", "repo_name").orderBy("date")
+    return daily.select(
+        "date",
+        "repo_id",
+        "repo_name",
+        "star_events",
+        F.hll_sketch_estimate("sketch").alias("stargazers_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("stargazers_to_date_estimate"),
+    )
 
 
-def approx_top_starred_repos(
-    events: DataFrame, k: int = 20, start=None, end=None, counters: int = MISRA_GRIES_COUNTERS
-) -> DataFrame:
+def approx_top_starred_repos(events: DataFrame, k: int = 20, start=None, end=None, tracked: int = TRACKED_REPOS) -> DataFrame:
     """The k most starred repositories by id over the range, from bounded-memory summaries."""
     if k < 1:
         raise ValueError("k must be a positive integer")
-    ids = star_rows(events, start, end).select("repo_id")
-    summaries = ids.mapInPandas(_misra_gries(max(counters, k)), "repo_id long, count long")
-    estimates = summaries.groupBy("repo_id").agg(F.sum("count").cast("long").alias("star_events_estimate"))
+    tracked = max(tracked, k)
+    summary = star_rows(events, start, end).agg(F.expr(f"approx_top_k(repo_id, {tracked}, {tracked})").alias("top"))
     order = [F.col("star_events_estimate").desc(), F.col("repo_id").asc()]
+    estimates = summary.select(F.inline("top")).toDF("repo_id", "star_events_estimate")
     top = estimates.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "repo_id", "star_events_estimate"
-    )
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "repo_id", "star_events_estimate")

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from starling import catalog
-from starling.operators import sketches
+from starling.operators import quality, sketches
 
 
-def test_misra_gries_undercounts_by_at_most_t_over_counters_plus_one():
+def test_top_repositories_of_a_skewed_stream(spark):
     rng = random.Random(7)
-    # Made-up skewed stream: one id takes a third of all rows, a few are warm, the rest rare.
+    # Made-up stream: one id takes a third of all rows, a few are warm, the rest rare.
     ids = [1] * 3000 + [2] * 900 + [3] * 700 + [rng.randrange(10, 5000) for _ in range(4400)]
     rng.shuffle(ids)
-    batches = [pd.DataFrame({"repo_id": ids[i : i + 500]}) for i in range(0, len(ids), 500)]
-    counters = 50
-    (summary,) = list(sketches._misra_gries(counters)(iter(batches)))
-    assert len(summary) <= counters
-    true = pd.Series(ids).value_counts()
-    bound = len(ids) / (counters + 1)
-    for repo_id, estimate in zip(summary["repo_id"], summary["count"]):
-        assert 0 <= true[repo_id] - estimate <= bound
-    assert {1, 2, 3} <= set(summary["repo_id"])
+    rows = [(i, "WatchEvent", None, dt.date(2024, 1, 1)) for i in ids]
+    events = spark.createDataFrame(rows, "repo_id long, event_type string, action string, date date")
+    top = sketches.approx_top_starred_repos(events, 3, tracked=500).collect()
+    assert [r["repo_id"] for r in top] == [1, 2, 3]
+    for r in top:
+        assert abs(r["star_events_estimate"] - ids.count(r["repo_id"])) <= 3.5 * len(ids) / 500
+
+
+def test_stored_sketches_answer_any_period(spark, sf001):
+    events = catalog.parse_events(spark, sf001)
+    daily = sketches.daily_stargazer_sketches(events)
+    for start, end in ((None, None), ("2024-01-03", "2024-01-09")):
+        stored = {(r["repo_id"], r["repo_name"]): r for r in sketches.period_stargazers_from_sketches(daily, start, end).collect()}
+        exact = {(r["repo_id"], r["repo_name"]): r for r in quality.period_distinct_stargazers(events, start, end).collect()}
+        assert stored.keys() == exact.keys()
+        for key, r in exact.items():
+            assert stored[key]["star_events"] == r["star_events"]
+            assert abs(stored[key]["stargazers_estimate"] - r["stargazers"]) <= 0.05 * r["stargazers"]
+    last = {}
+    for r in catalog.stored_stargazer_sketches(spark, sf001).orderBy("date").collect():
+        last[r["repo_id"], r["repo_name"]] = r["stargazers_to_date_estimate"]
+    for r in quality.period_distinct_stargazers(events).collect():
+        assert abs(last[r["repo_id"], r["repo_name"]] - r["stargazers"]) <= 0.05 * r["stargazers"]
 
 
 def test_approx_top_starred_repos_within_allowed_error(spark, sf001):
