@@ -1,7 +1,7 @@
 """Archive and event profiles: what landed, what was rejected, what repeats, what arrived late.
 
-All of these read archive lines or parsed events and aggregate them; none needs more than one
-shuffle of narrow rows. Distinct counts are exact and planned by Spark as partial aggregates keyed
+All of these read archive lines or parsed events and aggregate them, shuffling narrow
+rows only. Distinct counts are exact and planned by Spark as partial aggregates keyed
 by the counted value first, so one busy day, hour or file never lands whole in a single task.
 """
 
