@@ -100,7 +100,10 @@ def clause_evidence(words: list[str], evidence: dict[str, float]) -> float:
 
 
 def learn_evidence(labelled: DataFrame) -> tuple[dict[str, float], float]:
-    """Log odds of insulting terms, and the prior log odds, from ``labelled(text, toxic)``.
+    """Log odds of insulting terms, and the prior log odds, from ``labelled(text, toxic, class_size)``.
+
+    The prior comes from ``class_size``, the labelled documents of a row's class, as a bounded sample doesn't
+    keep the share of each class.
 
     A toxic document counts for a term with the first, by alphabet, of the words before it; equal ones count
     once, so copies of one document are no proof. The odds are those at the unfavourable end of what such
@@ -131,17 +134,22 @@ def learn_evidence(labelled: DataFrame) -> tuple[dict[str, float], float]:
 
     def documents(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
+        sizes: dict[int, int] = {}
         for part in parts:
+            sizes.update(zip(part.column(1).to_pylist(), part.column(2).to_pylist()))
             for text, label in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 words = set(WORD.findall((text or "").lower()))
                 counts.update((t, label) for t in {t for word in words for t in terms(word)} & wanted.keys())
                 counts["", label] += 1
-        rows = [(t, label, n) for (t, label), n in counts.items()]
-        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "n"])
-
-    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(documents, "term string, toxic int, n long")
-    seen = {(r.term, r.toxic): r.n for r in counted.groupBy("term", "toxic").agg(F.sum("n").alias("n")).collect()}
+        rows = [(t, label, n, sizes[label]) for (t, label), n in counts.items()]
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.int64(), pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "n", "class_size"])
+
+    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), "class_size")
+    counted = counted.mapInArrow(documents, "term string, toxic int, n long, class_size long").groupBy("term", "toxic")
+    found = counted.agg(F.sum("n").alias("n"), F.max("class_size").alias("class_size")).collect()
+    seen = {(r.term, r.toxic): r.n for r in found}
+    sizes = {r.toxic: r.class_size for r in found}
     bad, good = seen.get(("", 1), 0), seen.get(("", 0), 0)
 
     def odds(term: str) -> float:
@@ -153,15 +161,22 @@ def learn_evidence(labelled: DataFrame) -> tuple[dict[str, float], float]:
     for word, symbol in _LISTED.items():
         if symbol == INSULT and word not in wanted and not seen.get((word, 0)):
             evidence[word] = LISTED_EVIDENCE
-    return evidence, math.log((bad + 1) / (good + 1))
+    return evidence, math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """At most ``LABELLED`` documents of each class of ``labels(doc_id, toxic)``, chosen by a hash of the id."""
+    """At most ``LABELLED`` documents of each class of ``labels(doc_id, toxic)``, chosen by a hash of the id.
+
+    ``class_size`` tells how many labels the whole class has.
+    """
     known = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
     order = F.xxhash64("doc_id")
-    picked = [known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(LABELLED) for label in (0, 1)]
-    return docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "toxic")
+    sizes = {int(r.toxic): r["count"] for r in known.groupBy("toxic").count().collect()}
+    picked = [
+        known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(LABELLED).withColumn("class_size", F.lit(sizes.get(label, 0)).cast("long"))
+        for label in (0, 1)
+    ]
+    return docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "toxic", "class_size")
 
 
 def score_toxicity(docs: DataFrame, evidence: dict[str, float], prior: float, name: str = "toxicity") -> DataFrame:

@@ -137,3 +137,12 @@ def test_toxicity_and_quality_learn_from_labels(spark):
     good = {r.doc_id: r.quality for r in quality.score_quality(docs, *quality.fit_quality(docs, labels)).collect()}
     assert np.mean([(good[i] < 0.5) == bad[i] for i in range(160, 240)]) > 0.95
     assert len(good) == len(toxic) == len(texts) + len(ODD) and all(0 <= p <= 1 for p in good.values())
+
+
+def test_toxic_share_is_that_of_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LABELLED", 10)
+    docs = _docs(spark, [" ".join(_words(5, i)) for i in range(100)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int")
+    evidence, prior = toxicity.learn_evidence(toxicity.sample_labelled(docs, labels))
+    assert prior == pytest.approx(np.log(21 / 81))
+    assert all(r.toxicity < 0.5 for r in toxicity.score_toxicity(docs, evidence, prior).collect())
