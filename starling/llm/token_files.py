@@ -39,19 +39,26 @@ PIECE = re.compile(
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces seen lately, as little-endian bytes."""
+    """Encodes texts piece by piece and remembers the ids of pieces seen lately, as little-endian bytes.
+
+    Tokens added to the vocabulary, such as end markers, are looked for before anything else, so each is a piece
+    of its own. Texts that hold one which also depends on its surroundings are a single piece.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted(self.tokenizer.get_added_tokens_decoder().values(), key=lambda token: -len(token.content))
+        bound = [token for token in added if token.lstrip or token.rstrip or token.single_word]
+        either = lambda tokens: re.compile("(" + "|".join(re.escape(token.content) for token in tokens) + ")") if tokens else None
+        self.added, self.bound = either(added), either(bound)
         self.kind = id_type(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; pieces new to the encoder are encoded together, once."""
-        split = [PIECE.findall(text or "") for text in texts]
+        split = [self.pieces(text or "") for text in texts]
         pieces = set().union(*split)
         new = [piece for piece in pieces if piece not in self.known]
         if len(self.known) + len(new) > CACHED_PIECES:
@@ -64,6 +71,15 @@ class PieceEncoder:
             self.known.update(zip(some, (flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
         return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
+    def pieces(self, text: str) -> list[str]:
+        """Parts of the text that can be encoded one by one."""
+        if not self.added or not self.added.search(text):
+            return PIECE.findall(text)
+        if self.bound and self.bound.search(text):
+            return [text]
+        parts = self.added.split(text)  # every second part is an added token
+        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else PIECE.findall(part))]
+
 
 def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"

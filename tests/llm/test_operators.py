@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import AddedToken, Tokenizer
 
 from starling.llm import components, decontamination, embeddings, licences, mixing, quality, simhash, token_files, toxicity
 from starling.llm.queries import tokenizer_definition
@@ -78,11 +79,11 @@ def test_embedding_links_equal_all_pairs(spark):
 
 
 def test_token_files_round_trip(spark):
-    texts = [*ODD, "a\n\n  b,  c;\nD x²y áb l'été <|endoftext|> ", "word " * 3000]
+    texts = [*ODD, "a\n\n  b,  c;\nD x²y áb l'été <|endoftext|> ", "see <|endoftext|> here<|endoftext|><|endoftext|>\n", "word " * 3000]
     folder = fresh_folder(spark, "tokens")
     token_files.write_token_files(_docs(spark, texts), tokenizer_definition(), folder)
     rows = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda r: r.start)
-    tokenizer = token_files.PieceEncoder(tokenizer_definition()).tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
     start = 0
     for row, text in zip(rows, texts, strict=True):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -90,6 +91,14 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_added_tokens_keep_their_ids():
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
+    tokenizer.add_special_tokens([AddedToken("<pad>", lstrip=True), "<|end"])
+    encoder = token_files.PieceEncoder(tokenizer.to_str())
+    for text in ("see <|endoftext|> here", "a <|end of <|endoftext|>  b", "some  <pad> more <|end", "<|endof"):
+        assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize("count", [1, 2, 2047, 2049, 9000])
 def test_range_coder_round_trip(count):
     ids = np.random.default_rng(count).zipf(1.3, count).clip(0, 999).astype(np.uint32)
