@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, embeddings, licences, mixing, passages, quality, repeated_bytes, simhash, token_files, toxicity
+from starling.llm import (
+    cells,
+    decontamination,
+    embeddings,
+    infilling,
+    languages,
+    licences,
+    mixing,
+    passages,
+    quality,
+    repeated_bytes,
+    simhash,
+    token_files,
+    toxicity,
+)
 from starling.plans.workspace import fresh_folder
 
 
@@ -102,3 +117,29 @@ def near_duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda done: done["words"],
     )
     return shared.select("doc_id", "component_id", shared_words.alias("shared_words"), "passages")
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the known ones is held out."""
+    docs, held = table(spark, tables_dir, "documents"), _held_out(4, 2)
+    predicted = languages.predict_language(docs, languages.learn_profiles(docs.where(~held)))
+    return predicted.select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def infilling_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, as checksums of the output and of the text restored from it."""
+    return infilling.infilling_digests(infilling.infilling_pieces(table(spark, tables_dir, "documents")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster, its distance, and the sums of distances."""
+    found, centroids = cells.cluster_vectors(table(spark, tables_dir, "embeddings"), width=64)
+    folder = fresh_folder(spark, "clusters")
+    found.write.parquet(folder)
+    found = spark.read.parquet(folder)
+    names = [(i, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest()) for i, row in enumerate(centroids.tolist())]
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row for each centroid, so these sides stay small at any size of the table.
+    each = spark.createDataFrame(names, "cluster int, centroid_sha256 string").join(inertia, "cluster")
+    each = each.join(F.broadcast(inertia.agg(F.sum("cluster_inertia").alias("inertia"))))
+    return found.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
