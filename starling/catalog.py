@@ -17,17 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.schemas import RAW_EVENT, REPO_TABLE, USER_TABLE
+from starling.functions.timeparts import event_epoch_micros
+from starling.operators import activity as activity_ops
 from starling.operators import daily as daily_ops
 from starling.operators import events as event_ops
 from starling.operators import history as history_ops
 from starling.operators import landing as landing_ops
+from starling.operators import names as name_ops
+from starling.operators import overlap as overlap_ops
 from starling.operators import quality as quality_ops
 from starling.operators import reports as report_ops
 from starling.operators import sketches as sketch_ops
 from starling.plans import history as history_plan
 from starling.plans import publish as publish_plan
 from starling.plans.concurrent import run_concurrently
-from starling.plans.workspace import fresh_folder
+from starling.plans.workspace import fresh_folder, stored
 from starling.sources.archives import select_archives
 from starling.sources.daily_store import read_daily
 from starling.sources.lines import decode_lines
@@ -53,6 +57,11 @@ def _events(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) ->
     return event_ops.parse_lines(_lines(spark, tables_dir).select("file_name", "line"), "line", keep)
 
 
+def _timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed events with ``at``, the instant in microseconds, null when ``created_at`` is no full date-time."""
+    return _events(spark, tables_dir, ("created_at",)).withColumn("at", event_epoch_micros("created_at")).drop("created_at")
+
+
 def _repo_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "repo_daily_store")
 
@@ -103,10 +112,8 @@ def invalid_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = decoded.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     kept = event_ops.parse_events(decoded.where(F.col("reason").isNull()), ("file_name", "line_no"))
     try:
-        run_concurrently(
-            lambda: rejected.write.mode("overwrite").parquet(f"{out}/rejected_lines"),
-            lambda: kept.write.mode("overwrite").parquet(f"{out}/events"),
-        )
+        rejected.write.mode("overwrite").parquet(f"{out}/rejected_lines")  # fills the cache for the other write
+        kept.write.mode("overwrite").parquet(f"{out}/events")
     finally:
         decoded.unpersist()
     return spark.read.parquet(f"{out}/rejected_lines")
@@ -185,6 +192,27 @@ def stored_stargazer_sketches(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketch_ops.stargazers_to_date(spark.read.parquet(path))
 
 
+def weekly_stargazer_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each repository's weekly stargazers; estimate from them who is new, stayed and left."""
+    return sketch_ops.stargazer_turnover(stored(sketch_ops.weekly_stargazer_sketches(_events(spark, tables_dir)), "weekly-stargazers"))
+
+
+def stargazer_overlap(spark: SparkSession, tables_dir: str, n: int = TOP_N, m: int = 10) -> DataFrame:
+    """For the N most starred repositories (20 by default), the M others (10) that share most stargazers."""
+    return overlap_ops.stargazer_overlap(stored(overlap_ops.stargazer_pairs(_events(spark, tables_dir)), "stargazers"), n, m)
+
+
+def named_repo_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repository daily table, with missing repository names filled from the latest earlier event."""
+    return daily_ops.repo_daily(name_ops.fill_repo_names(stored(_timed_events(spark, tables_dir), "timed-events")))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's events grouped into sessions that end with a gap (30 minutes by default)."""
+    slots = stored(activity_ops.session_slots(_timed_events(spark, tables_dir), gap_minutes), "session-slots")
+    return activity_ops.user_sessions(slots, gap_minutes)
+
+
 # --- publishing ----------------------------------------------------------------------------
 
 
@@ -321,6 +349,17 @@ def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.weekly_user_retention(_user_store(spark, tables_dir))
 
 
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored date: users active on it, and within the 28 dates that end with it."""
+    return activity_ops.rolling_active_users(_user_store(spark, tables_dir))
+
+
+def user_activity_report(spark: SparkSession, tables_dir: str, n: int = TOP_N, start=None, end=None) -> DataFrame:
+    """The N most active users (20 by default) under the headings shown to people."""
+    top = top_users_by_activity(spark, tables_dir, n, start, end)
+    return report_ops.with_labels(top.select("user_login", *list(report_ops.TOP_USER_LABELS)[1:]), report_ops.TOP_USER_LABELS)
+
+
 def store_date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days inside the stored table's span without rows."""
     return report_ops.store_date_gaps(_repo_store(spark, tables_dir))
@@ -398,6 +437,20 @@ def user_history_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _refresh(spark, _user_store(spark, tables_dir), user_daily(spark, tables_dir), USER_TABLE)
 
 
+def complete_days_refresh(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    """The stored repository history after replacing only dates whose 24 hourly archives have all landed.
+
+    The user history is refreshed by the same rule, and the dates held back are listed beside both.
+    """
+    root = fresh_folder(spark, "complete-days")
+    history_plan.publish_history(_repo_store(spark, tables_dir), f"{root}/{REPO_TABLE}")
+    history_plan.publish_history(_user_store(spark, tables_dir), f"{root}/{USER_TABLE}")
+    events = stored(_events(spark, tables_dir), "events")
+    rebuilt = {REPO_TABLE: daily_ops.repo_daily(events), USER_TABLE: daily_ops.user_daily(events)}
+    history_plan.refresh_complete_days(rebuilt, _listing(spark, tables_dir), root, folder)
+    return history_plan.read_history(spark, f"{root}/{REPO_TABLE}", REPO_TABLE)
+
+
 def refresh_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the repository history, then rank repositories by stars over Dec 2023 and Jan 2024."""
     merged = history_refresh_job(spark, tables_dir)

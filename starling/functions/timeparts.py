@@ -42,13 +42,34 @@ def event_date(created_at: Column | str) -> Column:
 
 
 def event_epoch_hour(created_at: Column | str) -> Column:
-    """The UTC hour of a full date-time ``created_at`` as an epoch-hour number.
+    """The UTC hour of a full date-time ``created_at`` as an epoch-hour number, see :func:`event_epoch_micros`."""
+    minutes, _ = _utc_minutes(_as_column(created_at))
+    return F.floor(minutes / 60).cast("long")
 
-    A ``Z`` or missing offset reads as UTC; ``+hh:mm`` / ``-hh:mm`` offsets are honoured.
-    Null when the text is not a full, valid date-time. One regular expression validates the
-    layout; the parts are then cut at their fixed positions.
+
+def event_epoch_micros(created_at: Column | str) -> Column:
+    """The instant of a full date-time ``created_at`` in microseconds since 1970-01-01 00:00 UTC.
+
+    A ``Z`` or missing offset reads as UTC; ``+hh:mm`` / ``-hh:mm`` offsets are honoured; further decimals
+    are cut off. Null when the text is not a full, valid date-time.
     """
     c = _as_column(created_at)
+    minutes, seconds = _utc_minutes(c)
+    decimals = F.rpad(F.regexp_extract(F.substring(c, 20, 7), "^[.]([0-9]+)", 1), 6, "0").cast("long")
+    return (minutes * 60 + seconds) * 1_000_000 + decimals
+
+
+def epoch_micros_to_ntz(micros: Column | str) -> Column:
+    """Microseconds since the epoch as the UTC wall-clock time (TIMESTAMP_NTZ), whatever the session time zone."""
+    m = _as_column(micros)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(m / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+def _utc_minutes(c: Column) -> tuple[Column, Column]:
+    """UTC minutes since the epoch of a full date-time, null for any other text, and its seconds.
+
+    One regular expression validates the layout; the parts are then cut at their fixed positions.
+    """
 
     def number(start: int, length: int = 2) -> Column:
         return F.substring(c, start, length).try_cast("int")
@@ -63,7 +84,7 @@ def event_epoch_hour(created_at: Column | str) -> Column:
     ).otherwise(F.lit(0))
     utc_minutes = F.unix_date(day).cast("long") * 1440 + hh * 60 + mi - offset_minutes
     valid = c.rlike(_DATE_TIME) & day.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
-    return F.when(valid, F.floor(utc_minutes / 60).cast("long"))
+    return F.when(valid, utc_minutes), ss
 
 
 def archive_epoch_hour(file_name: Column | str) -> Column:

@@ -43,7 +43,11 @@ def requested_hours(requests: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Da
     """
     months = requests.where(F.col("month").rlike(rf"\A{_MONTH}\z")).select("month").distinct()
     first = F.concat("month", F.lit("-01")).cast("date")
-    days = months.select(F.explode(F.sequence(first, F.last_day(first))).alias("date"))
+    return _hours_of(months.select(F.explode(F.sequence(first, F.last_day(first))).alias("date")), base_url)
+
+
+def _hours_of(days: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The 24 hourly archives of each date."""
     hours = days.select("date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     name = F.concat(F.col("date").cast("string"), F.lit("-"), F.col("hour").cast("string"), F.lit(".json.gz"))
     return hours.select(
@@ -54,12 +58,16 @@ def requested_hours(requests: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Da
     )
 
 
-def _landed(listing: DataFrame, folder: str) -> DataFrame:
-    """Listed hourly files that count as landed: directly in ``folder`` and not empty."""
+def landed_archives(listing: DataFrame, folder: str = "raw") -> DataFrame:
+    """Listed files that count as landed, directly in ``folder`` and not empty, with their ``file_name``."""
     prefix = folder.strip("/") + "/"
     return listing.where(
         F.col("path").startswith(prefix) & ~F.substr(F.col("path"), F.lit(len(prefix) + 1)).contains("/") & (F.col("length") > 0)
-    ).select(base_name("path").alias("file_name"))
+    ).withColumn("file_name", base_name("path"))
+
+
+def _landed(listing: DataFrame, folder: str) -> DataFrame:
+    return landed_archives(listing, folder).select("file_name")
 
 
 def missing_hours(manifest: DataFrame, listing: DataFrame, folder: str = "raw") -> DataFrame:
@@ -71,6 +79,13 @@ def missing_hours(manifest: DataFrame, listing: DataFrame, folder: str = "raw")
     return manifest.join(_landed(listing, folder), "file_name", "left_anti").select("date", "hour", "file_name", "url")
 
 
+def missing_by_date(dates: DataFrame, listing: DataFrame, folder: str = "raw") -> DataFrame:
+    """``(date, missing_hours)``: how many of the 24 hourly archives of each date have not landed."""
+    landed = _landed(listing, folder).distinct().withColumn("landed", F.lit(True))
+    hours = _hours_of(dates.select("date").distinct()).join(landed, "file_name", "left")
+    return hours.groupBy("date").agg(F.count_if(F.col("landed").isNull()).alias("missing_hours"))
+
+
 def archive_coverage(manifest: DataFrame, listing: DataFrame, month: str, folder: str = "raw") -> DataFrame:
     """One row: how many of the month's expected hourly files have landed, and how many are missing."""
     flagged = manifest.join(_landed(listing, folder).withColumn("_landed", F.lit(True)), "file_name", "left")

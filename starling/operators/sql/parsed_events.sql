@@ -1,9 +1,10 @@
 -- Valid events decoded from archive lines, with the line's file name, number and raw created_at.
-SELECT file_name, line_no, created_at, event_type, user_id, user_login, repo_id, repo_name, date, action
+SELECT file_name, line_no, event_id, created_at, event_type, user_id, user_login, repo_id, repo_name, date, action
 FROM (
     SELECT
         file_name,
         line_no,
+        CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id') END AS event_id,
         json_extract_string(j, '$.type') AS event_type,
         CASE WHEN json_type(j, '$.actor.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.actor.id') AS BIGINT) END AS user_id,
         json_extract_string(j, '$.actor.login') AS user_login,

@@ -10,11 +10,14 @@ with the same content, so refreshes are idempotent.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.plans.publish import read_partitioned, write_partitioned
+from starling.operators.landing import missing_by_date
+from starling.plans.publish import read_partitioned, write_parquet, write_partitioned
+from starling.plans.workspace import stored
 
 log = logging.getLogger(__name__)
 
@@ -45,3 +48,19 @@ def refresh_history(new_daily: DataFrame, path: str) -> bool:
 def read_history(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a date-partitioned history back with its declared schema and column order."""
     return read_partitioned(spark, path, table)
+
+
+def refresh_complete_days(rebuilt: dict[str, DataFrame], listing: DataFrame, root: str, folder: str = "raw") -> None:
+    """Refresh the histories ``<root>/<table>`` with those days whose 24 hourly archives have all landed.
+
+    ``rebuilt`` maps each table to its rebuilt rows, ``listing`` lists the landing folder. All other days keep their
+    stored rows; ``<root>/held_back_dates`` lists the rebuilt dates that were held back, with their missing hours.
+    Every table is refreshed by the same dates, also one that has no row on some of them.
+    """
+    new = {table: stored(daily, table) for table, daily in rebuilt.items()}
+    dates = reduce(DataFrame.union, [daily.select("date") for daily in new.values()])
+    missing = stored(missing_by_date(dates, listing, folder), "missing-by-date")
+    write_parquet(missing.where("missing_hours > 0"), f"{root}/held_back_dates")
+    complete = missing.where("missing_hours = 0").select("date")
+    for table, daily in new.items():
+        refresh_history(daily.join(complete, "date", "left_semi"), f"{root}/{table}")

@@ -1,7 +1,6 @@
 """Sources: archive files, archive lines held in tables, and stored daily tables."""
 
 from starling.sources.archives import (
-    archive_glob,
     base_name,
     is_selected_archive,
     read_archive_lines,
@@ -13,7 +12,6 @@ from starling.sources.landing import list_landing
 from starling.sources.lines import decode_lines, is_blank
 
 __all__ = [
-    "archive_glob",
     "base_name",
     "decode_lines",
     "is_blank",

@@ -8,7 +8,7 @@ Semantics, identical for every source:
 
 - a blank line (empty or white space only) is no event;
 - a line that is not a JSON object decodes to all-null fields;
-- anything after the object, a second object and single quotes make a line no JSON object;
+- anything after the object, a second object, single quotes and ``NaN`` make a line no JSON object;
 - a value of the wrong JSON type (an id quoted as a string, a number as a name) nulls that one
   field, the rest of the line is kept;
 - an absent or null object gives a null struct.
@@ -18,10 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
 from starling.functions.schemas import RAW_EVENT
 
+#: Field of the object that the decoder puts behind every line; no event has it.
+END = "_end_of_line"
+
 
 def _loose(kind: DataType) -> DataType:
     """``kind`` with text read as a variant, as the decoder would turn any value into text."""
@@ -54,18 +57,21 @@ def decode_lines(
     """Add the fields of ``schema`` decoded from the JSON text in ``line_col``.
 
     The input columns are kept, so a file name or line number travels with its event. A line is
-    decoded as the only element of an array: text after the object, or a second object, then
-    breaks the array or makes it longer. With ``flag_malformed`` a boolean ``malformed`` column
-    marks the non-blank lines that are not a JSON object.
+    decoded as the first of two elements of an array; the second marks the end. Text after the
+    object, a second object or a bracket that closes the array early then break the array, make it
+    longer or hide the mark. With ``flag_malformed`` a boolean ``malformed`` column marks the
+    non-blank lines that are not a JSON object.
     """
-    text = F.concat(F.lit("["), F.col(line_col), F.lit("]"))
-    events = F.from_json(text, ArrayType(_loose(schema)), {"allowSingleQuotes": "false"})
+    text = F.concat(F.lit("["), F.col(line_col), F.lit(f',{{"{END}":1}}]'))
+    element = StructType([*_loose(schema).fields, StructField(END, LongType(), True)])
+    events = F.from_json(text, ArrayType(element), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The decoded array comes out of a one-element generator. Filters on its fields (a null type,
     # a missing date) then stay above the generator; on a plain projection the optimizer would
     # push them below it and copy the decoder into every predicate, parsing each line many times.
     decoded = lines.select(*lines.columns, F.explode(F.array(events)).alias("_events"))
     event = F.get("_events", F.lit(0))
-    one = F.coalesce((F.size("_events") == 1) & event.isNotNull(), F.lit(False))
+    whole = (F.size("_events") == 2) & F.get("_events", F.lit(1))[END].isNotNull()
+    one = F.coalesce(whole & event.isNotNull(), F.lit(False))
     decoded = decoded.select(*lines.columns, event.alias("_event"), (~one & ~is_blank(line_col)).alias("_malformed"))
     fields = [F.when(~F.col("_malformed"), _strict(F.col(f"_event.{f.name}"), f.dataType)).alias(f.name) for f in schema.fields]
     extra = [F.col("_malformed").alias("malformed")] if flag_malformed else []

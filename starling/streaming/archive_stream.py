@@ -17,6 +17,8 @@ state, and a late event must still update its date days later. The partial aggre
 additive and keep the distinct keys (user per repository star, repository per user star), so
 a date rebuilt from them is exact however its events were split over files and batches.
 
+:func:`starling.streaming.state.merge_parts` merges the partials of a date into one part between runs.
+
 Every write of batch ``n`` replaces only folders tagged ``n`` (dynamic partition overwrite), so if
 a batch is replayed after a failure its writes are repeated, never doubled. The state lives in
 the folder passed as ``state_dir``; on a cluster it must be a shared file system.
@@ -44,8 +46,9 @@ from starling.operators.daily import (
 )
 from starling.operators.events import flatten_events, rejection_reason
 from starling.plans.concurrent import run_concurrently
-from starling.sources.archives import archive_glob
+from starling.sources.archives import SCAN_OPTIONS, describe_lines, directly_in, number_lines
 from starling.sources.lines import decode_lines
+from starling.streaming.state import read_parts
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +61,6 @@ REJECTED = "rejected_lines"
 DAILY = "daily"
 ALL_OUTPUTS = frozenset({EVENTS, REJECTED, DAILY})
 
-_PARTIAL_SCHEMAS = {
-    "repo_partials": "date date, repo_id bigint, repo_name string, event_class string, user_id bigint, n bigint, batch_id bigint",
-    "user_partials": "date date, user_id bigint, user_login string, event_class string, repo_id bigint, n bigint, batch_id bigint",
-}
-
 
 def archive_line_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming lines of the archives landing in ``raw_dir``: file name, landing time, text.
@@ -70,14 +68,10 @@ def archive_line_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger
     ``landed_us`` is the file's modification time in microseconds since the epoch (UTC).
     Files are picked oldest first; a file already taken is never read again.
     """
-    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
+    reader = spark.readStream.format("text").options(**SCAN_OPTIONS).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(archive_glob(raw_dir)).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.unix_micros(F.col("_metadata.file_modification_time")).alias("landed_us"),
-        F.col("value").alias("line"),
-    )
+    return describe_lines(reader.load(raw_dir).where(directly_in(spark, raw_dir)))
 
 
 def _write_batch_folder(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -111,16 +105,6 @@ def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
     return found
 
 
-def read_dates(spark: SparkSession, path: str, schema: str | StructType, dates: list) -> DataFrame:
-    """The ``date=`` folders of ``dates`` under ``path``, listed directly.
-
-    Only those folders are listed, so the cost of a rebuild follows the dates it touches, not
-    the number of dates and batches the state has accumulated. Every folder must exist.
-    """
-    folders = [f"{path}/date={d.isoformat()}" for d in dates]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
-
-
 class DailyTablesWriter:
     """The ``foreachBatch`` function of the stream; see the module documentation."""
 
@@ -132,13 +116,11 @@ class DailyTablesWriter:
         return f"{self.state_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_lines(batch, "line", flag_malformed=REJECTED in self.outputs)
+        decoded = decode_lines(number_lines(batch), "line", flag_malformed=REJECTED in self.outputs)
         tagged = decoded.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if REJECTED in self.outputs:
             tagged = tagged.withColumn("reason", rejection_reason("line"))
-        else:
-            tagged = tagged.drop("line")  # only quarantine needs the raw text; keep the cache narrow
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = tagged.drop("line").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = flatten_events(tagged, ("file_name", "batch_id")).where(
                 F.col("event_type").isNotNull() & F.col("date").isNotNull()
@@ -147,13 +129,15 @@ class DailyTablesWriter:
             files = tagged.groupBy("file_name", "batch_id").agg(
                 F.max("landed_us").alias("landed_us"), F.count(F.lit(1)).alias("lines")
             )
-            writes = [lambda: _write_batch_folder(files, self.path(FILES), ["batch_id"])]
+            _write_batch_folder(files, self.path(FILES), ["batch_id"])  # fills the cache for the other writes
+            writes = []
             if EVENTS in self.outputs:
                 writes.append(lambda: _write_batch_folder(events, self.path(EVENTS), ["batch_id"]))
             if REJECTED in self.outputs:
-                rejected = tagged.where(F.col("reason").isNotNull()).select("file_name", "line", "reason", "batch_id")
+                rejected = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "batch_id")
                 writes.append(lambda: _write_batch_folder(rejected, self.path(REJECTED), ["batch_id"]))
-            run_concurrently(*writes)
+            if writes:
+                run_concurrently(*writes)
             if DAILY in self.outputs:
                 self._update_daily(events, batch_id)
         finally:
@@ -162,7 +146,7 @@ class DailyTablesWriter:
     def _update_daily(self, events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
         # The dates of one batch are few (days spanned by a handful of hourly files).
-        dates = [r["date"] for r in events.select("date").distinct().collect()]
+        dates = [r["date"].isoformat() for r in events.select("date").distinct().collect()]
         if not dates:
             return
 
@@ -172,7 +156,7 @@ class DailyTablesWriter:
             _write_batch_folder(tagged_partials, self.path(name), ["date", "batch_id"])
 
         def rebuild(name: str, table: str, merge, finish) -> None:
-            state = read_dates(spark, self.path(name), _PARTIAL_SCHEMAS[name], dates)
+            state = read_parts(spark, self.state_dir, name, dates)
             daily = finish(merge(state.drop("batch_id")))
             _write_batch_folder(daily.hint("rebalance", "date"), self.path(table), ["date"])
 
@@ -220,7 +204,7 @@ def read_events(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_rejected(spark: SparkSession, state_dir: str) -> DataFrame:
     """Quarantined lines ingested so far, with the reason each was rejected."""
-    schema = "file_name string, line string, reason string, batch_id bigint"
+    schema = "file_name string, line_no bigint, reason string, batch_id bigint"
     return read_state(spark, f"{state_dir.rstrip('/')}/{REJECTED}", schema).drop("batch_id")
 
 

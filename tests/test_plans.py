@@ -19,6 +19,8 @@ WRITING = {
     "history_refresh_job",
     "user_history_refresh_job",
     "refresh_and_report",
+    "complete_days_refresh",
+    "weekly_stargazer_turnover",
 }
 QUERIES = sorted(
     name

@@ -24,6 +24,8 @@ from starling.streaming.archive_stream import (
     start_daily_stream,
 )
 from starling.streaming.hourly import HourlyCountsWriter, hourly_counts, start_hourly_stream
+from starling.streaming import state as state_module
+from starling.streaming.state import read_parts
 
 
 def _event(type_, user, repo, created, action=None):
@@ -174,3 +176,37 @@ def test_restart_after_a_failed_batch_neither_loses_nor_doubles(spark, scratch):
     expected = daily.repo_daily(events.parse_lines(_all_lines(spark)))
     assert _multiset(read_daily_table(spark, state, REPO_TABLE)) == _multiset(expected)
     assert _multiset(read_events(spark, state)) == _multiset(events.parse_lines(_all_lines(spark), "line", ("file_name",)))
+
+
+def _stars(spark, state):
+    parts = read_parts(spark, state, "repo_partials").drop("batch_id")
+    return _multiset(daily.repo_daily_from_partials(daily.merge_repo_partials(parts)))
+
+
+@pytest.mark.parametrize("stop_at", [None, "_note_merge", "_put_merged", "_empty_batches"])
+def test_merged_state_gives_the_same_tables(spark, scratch, monkeypatch, stop_at):
+    """Merge after two files, also with a stop at each step; then go on, merge again and compare with a batch run."""
+    raw, merge_state = f"{scratch}/raw", state_module.merge_parts
+    state = f"{scratch}/state"
+    for name, lines, landed in FILES[:2]:
+        _land(raw, name, lines, landed)
+    refresh_daily(spark, raw, state, max_files_per_trigger=1)
+    before = _stars(spark, state)
+    assert {r.state_parts for r in state_module.count_parts(spark, state, "repo_partials").collect()} == {2}
+    if stop_at:
+        with monkeypatch.context() as patch:
+            patch.setattr(state_module, stop_at, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                merge_state(spark, state)
+        assert _stars(spark, state) == before
+    else:
+        merge_state(spark, state)
+    for name, lines, landed in FILES[2:]:
+        _land(raw, name, lines, landed)
+    refresh_daily(spark, raw, state, max_files_per_trigger=1)  # the stream goes on, on merged or half-merged state
+    expected = _multiset(daily.repo_daily(events.parse_lines(_all_lines(spark))))
+    assert _stars(spark, state) == _multiset(published_repo_daily(spark, state)) == expected
+    for _ in range(2):
+        merge_state(spark, state)
+        assert _stars(spark, state) == expected
+        assert {r.state_parts for r in state_module.count_parts(spark, state, "repo_partials").collect()} == {1}
