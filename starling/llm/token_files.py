@@ -54,23 +54,35 @@ class PieceEncoder:
         either = lambda tokens: re.compile("(" + "|".join(re.escape(token.content) for token in tokens) + ")") if tokens else None
         self.added, self.bound = either(added), either(bound)
         self.kind = id_type(self.tokenizer.get_vocab_size())
-        self.known: dict[str, bytes] = {}
+        self.own = {token.content: self._bytes([self.tokenizer.token_to_id(token.content)]) for token in added}
+        self.separator = added[0].content if added and not bound else None
+        self.known = dict(self.own)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; pieces new to the encoder are encoded together, once."""
         split = [self.pieces(text or "") for text in texts]
         pieces = set().union(*split)
-        new = [piece for piece in pieces if piece not in self.known]
+        new = list(pieces - self.known.keys())
         if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, list(pieces)
+            self.known = dict(self.own)
+            new = list(pieces - self.known.keys())
         for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            flat = np.array([i for ids in found for i in ids], self.kind).tobytes()
-            ends = np.cumsum([len(ids) for ids in found]) * np.dtype(self.kind).itemsize
-            self.known.update(zip(some, (flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            self.known.update(zip(new[at : at + 10_000], self._encode_pieces(new[at : at + 10_000])))
         return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. Encoded as one text with an added token between them, which no piece holds."""
+        if self.separator is None:
+            return [self._bytes(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        text = self.separator.join([*pieces, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+        size, flat = ids.itemsize, ids.tobytes()
+        ends = (np.flatnonzero(ids == self.tokenizer.token_to_id(self.separator)) * size).tolist()
+        return [flat[a:b] for a, b in zip([0, *(end + size for end in ends)], ends)]
+
     def pieces(self, text: str) -> list[str]:
         """Parts of the text that can be encoded one by one."""
         if not self.added or not self.added.search(text):
