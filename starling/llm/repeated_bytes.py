@@ -8,7 +8,9 @@ Texts are cut so that equal strings meet without sorting the whole corpus at onc
 anchor, the short core inside it with the smallest hash, and neighbours with the same anchor travel as one piece.
 Only pieces whose anchor occurs twice are compared. Copies of a piece, known by two 64-bit hashes, are settled by
 the place of the first one; the different pieces of each anchor form a small text whose Burrows-Wheeler transform is
-searched backwards, by strings of growing length, until what is still together shares ``length`` bytes.
+searched backwards, by strings of growing length, until what is still together shares ``length`` bytes. An anchor
+inside a frequent phrase has very many pieces; their strings get another anchor by another hash function, most of them
+one outside the phrase, and so on until the groups are small.
 """
 
 from __future__ import annotations
@@ -27,10 +29,14 @@ from starling.plans.workspace import fresh_folder
 SLICE = 1 << 15
 #: Symbols in one transform, about 100 bytes of memory each.
 TRANSFORM_SYMBOLS = 1 << 18
-#: Anchors with more different pieces than this compare single strings, spread over all tasks.
+#: Different pieces that an anchor may have; those of a busier one are filed again under another core.
 CROWDED = 1000
+#: How often pieces are filed; strings whose anchor is busy even then are grouped by their hashes.
+FILINGS = 6
 
 PLACE = ["doc", "body"]
+#: A text, or a piece of one that is filed again: it starts at byte ``base`` of its document.
+TEXT = [*PLACE, "base"]
 
 
 def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -49,24 +55,36 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Stretches of repeated bytes, possibly overlapping: ``doc``, ``body`` (a hash of the text), ``begin``, ``end``."""
-    texts = _bodies(docs).select(*PLACE, "text")
-    anchors = texts.mapInArrow(partial(_anchors, length=length), "doc long, body long, begin long, end long, anchor long, content long")
+    return _repeats(_bodies(docs).select(*PLACE, F.lit(0).cast("long").alias("base"), F.lit(0).cast("long").alias("within"), "text"), length, 1)
+
+
+def _repeats(texts: DataFrame, length: int, filing: int) -> DataFrame:
+    """Repeated strings among ``texts``; only strings of texts with one value of ``within`` can be equal."""
+    anchors = texts.mapInArrow(
+        partial(_anchors, length=length, seed=filing - 1), "doc long, body long, base long, begin long, end long, anchor long, content long"
+    )
     repeated = _stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     pieces = _stored(anchors.join(repeated, "anchor"))
     first = _stored(
-        pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE, "begin", "end")).alias("first")).select("anchor", "content", "first.*")
+        pieces.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE, "begin", "end", "base")).alias("first")).select("anchor", "content", "first.*")
     )
     origin = first.select("anchor", "content", F.struct(*PLACE, "begin").alias("origin"))
     copies = (
         pieces.join(origin, ["anchor", "content"]).where(F.struct(*PLACE, "begin") != F.col("origin")).select(*PLACE, "begin", "end")
     )
     kinds = first.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"), F.count("*").alias("kinds")).where("kinds > 1")
-    cuts = first.join(kinds, "anchor").groupBy(PLACE).agg(F.collect_list(F.struct("anchor", "begin", "end", "crowded")).alias("cuts"))
-    mixed = _stored(texts.join(cuts, PLACE).mapInArrow(_pieces, "doc long, body long, begin long, anchor long, crowded boolean, piece binary"))
+    cuts = first.join(kinds, "anchor").groupBy(TEXT).agg(F.collect_list(F.struct("anchor", "begin", "end", "crowded")).alias("cuts"))
+    mixed = _stored(texts.join(cuts, TEXT).mapInArrow(_pieces, "doc long, body long, begin long, anchor long, crowded boolean, piece binary"))
     searched = mixed.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         partial(_search, length=length), "doc long, body long, begin long, end long"
     )
-    return copies.unionByName(searched).unionByName(_crowded(mixed.where("crowded"), length))
+    found, crowded = copies.unionByName(searched), mixed.where("crowded")
+    if crowded.isEmpty():
+        return found
+    if filing == FILINGS:
+        return found.unionByName(_crowded(crowded, length))
+    again = crowded.select(*PLACE, F.col("begin").alias("base"), F.col("anchor").alias("within"), F.col("piece").alias("text"))
+    return found.unionByName(_repeats(again, length, filing + 1))
 
 
 def _crowded(pieces: DataFrame, length: int) -> DataFrame:
@@ -102,8 +120,11 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def cut_by_anchor(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Begin, end, anchor and a hash of the pieces that hold every string of ``length`` bytes, none across ``ends``."""
+def cut_by_anchor(data: np.ndarray, ends: np.ndarray, length: int, seed: int = 0) -> tuple[np.ndarray, ...]:
+    """Begin, end, anchor and a hash of the pieces that hold every string of ``length`` bytes, none across ``ends``.
+
+    Every ``seed`` has its own order of cores and so its own anchors.
+    """
     core = 1 << (max(length // 2, 1).bit_length() - 1)
     found = []
     for left in range(0, max(len(data) - length + 1, 0), SLICE):
@@ -113,6 +134,7 @@ def cut_by_anchor(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
             hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
             width, factor = 2 * width, factor * factor % 2**64
         hashes ^= hashes >> np.uint64(31)
+        hashes ^= np.uint64(seed * 0x9FB21C651E98DF25 % 2**64)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         hashes ^= hashes >> np.uint64(32)
         low = np.uint64(2 * SLICE - 1)
@@ -141,22 +163,24 @@ def cut_by_anchor(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], length: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = _bytes_of(batch.column("text"))
-        begin, end, anchor, content = cut_by_anchor(data, offsets[1:], length)
+        begin, end, anchor, content = cut_by_anchor(data, offsets[1:], length, seed)
         which = np.searchsorted(offsets, begin, side="right") - 1
-        places = [batch.column(name).take(pa.array(which)) for name in PLACE]
-        found = [pa.array(column) for column in (begin - offsets[which], end - offsets[which], anchor, content)]
-        yield pa.RecordBatch.from_arrays([*places, *found], [*PLACE, "begin", "end", "anchor", "content"])
+        places = [batch.column(name).take(pa.array(which)) for name in TEXT]
+        start = places[2].to_numpy() - offsets[which]
+        anchor = anchor ^ batch.column("within").to_numpy()[which] * np.int64(0x1FB21C651E98DF25)
+        found = [pa.array(column) for column in (begin + start, end + start, anchor, content)]
+        yield pa.RecordBatch.from_arrays([*places, *found], [*TEXT, "begin", "end", "anchor", "content"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, body, text, cuts in zip(*(batch.column(name) for name in (*PLACE, "text", "cuts"))):
-            text, cuts = text.as_py(), cuts.values
+        for doc, body, base, text, cuts in zip(*(batch.column(name) for name in (*TEXT, "text", "cuts"))):
+            text, base, cuts = text.as_py(), base.as_py(), cuts.values
             begin, anchor, crowded = (cuts.field(name) for name in ("begin", "anchor", "crowded"))
-            piece = pa.array([text[b:e] for b, e in zip(begin.to_pylist(), cuts.field("end").to_pylist())], pa.binary())
+            piece = pa.array([text[b - base : e - base] for b, e in zip(begin.to_pylist(), cuts.field("end").to_pylist())], pa.binary())
             same = [pa.array(np.full(len(begin), value.as_py())) for value in (doc, body)]
             yield pa.RecordBatch.from_arrays([*same, begin, anchor, crowded, piece], [*PLACE, "begin", "anchor", "crowded", "piece"])
 

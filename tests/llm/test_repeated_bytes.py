@@ -29,10 +29,11 @@ def _texts():
     return [None, "", "short", *noise, *copies, noise[0], noise[0], "a" * 700, "ab" * 200, "".join(noise) + "a" * 90]
 
 
-@pytest.mark.parametrize("crowded", [0, 1000])
+@pytest.mark.parametrize("crowded", [0, 3, 1000])
 @pytest.mark.parametrize("length", [12, 100])
 def test_removes_what_a_plain_search_removes(spark, monkeypatch, length, crowded):
     monkeypatch.setattr(repeated_bytes, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_bytes, "FILINGS", 3)
     rows = list(enumerate(_texts()))
     docs = spark.createDataFrame([(i, text, "clash", 1) for i, text in rows], "doc_id long, text string, piece string, doc int")
     got = {r.doc_id: (bytes(r.kept), len(r.removed)) for r in repeated_bytes.cut_repeats(docs.repartition(5), length).collect()}
