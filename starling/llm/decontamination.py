@@ -3,7 +3,8 @@
 Each passage of a document is a query against the index. Scores are shares of an item's score for its own
 text, so one threshold serves all items. Passages in which no block of items can reach it, by the largest weight of each term in the
 block, are skipped; for the others only the blocks that can are scored.
-Items that score high enough are verified by the word sequences of question and answer.
+Items that score high enough are verified by the word sequences of question and answer, each for itself: a
+question with another answer is no leak.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.llm.row_keys import row_key, unused_name
+
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 SHINGLE, OVERLAP = 5, 0.8
@@ -35,20 +39,42 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return set(zip(*(words[i:] for i in range(SHINGLE)))) if len(words) > SHINGLE else {tuple(words)} if words else set()
 
 
+def question_and_answer(text: str) -> tuple[list[str], list[str]]:
+    """Words of an item's last sentence, its answer, and those before it. A single sentence is all answer."""
+    sentences = [words for part in SENTENCE_END.split(text.lower()) if (words := WORD.findall(part))]
+    return [word for words in sentences[:-1] for word in words], sentences[-1] if sentences else []
+
+
+def overlap(part: list[str], words: list[str], present: set[tuple[str, ...]]) -> float:
+    """Share of a part's runs of five words that a passage has; 1 or 0 for a shorter part, which must occur whole."""
+    if len(part) > SHINGLE:
+        own = shingles(part)
+        return len(own & present) / len(own)
+    return float(any(words[i : i + len(part)] == part for i in range(len(words) - len(part) + 1)))
+
+
+@dataclass
+class Statistics:
+    """What the weights of words need to know about all items: their number, mean and greatest length in words, and
+    in how many of them a word occurs."""
+
+    items: int
+    mean: float
+    longest: int
+    often: dict[str, int]
+
+
 class ItemIndex:
     """Inverted index with a weight per item and the largest weight per block of items."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], known: Statistics):
         self.items = [(item, words) for item, text in items if (words := WORD.findall((text or "").lower()))]
-        self.answers = [set(WORD.findall(parts[-1].lower())) for _, text in items if WORD.search(text or "") for parts in [[p for p in SENTENCE_END.split(text) if WORD.search(p)]]]
-        self.shingles = [shingles(words) for _, words in self.items]
-        self.longest = max((len(words) for _, words in self.items), default=1)
-        often = Counter(word for _, words in self.items for word in set(words))
-        mean = sum(len(words) for _, words in self.items) / max(1, len(self.items))
+        self.parts = [question_and_answer(text) for _, text in items if WORD.search(text or "")]
+        self.longest, often, mean = known.longest, known.often, known.mean
         postings: dict[str, list] = defaultdict(list)
         for number, (_, words) in enumerate(self.items):
             norm = K1 * (1 - B + B * len(words) / mean)
-            idf = lambda word: np.log1p((len(self.items) - often[word] + 0.5) / (often[word] + 0.5))
+            idf = lambda word: np.log1p((known.items - often[word] + 0.5) / (often[word] + 0.5))
             weights = {word: idf(word) * n * (K1 + 1) / (n + norm) for word, n in Counter(words).items()}
             for word, weight in weights.items():
                 postings[word].append((number, weight / sum(weights.values())))
@@ -111,35 +137,52 @@ class ItemIndex:
             own = own[own < unknown]
             here = None
             for item, score in self.above(own):
-                here = here or (shingles(words[start:end]) if end - start > SHINGLE else {tuple(words[start:end])}, set(words[start:end]))
-                if len(self.items[item][1]) <= SHINGLE:
-                    whole = self.items[item][1]
-                    overlap = float(any(words[i : i + len(whole)] == whole for i in range(start, end)))
-                else:
-                    overlap = len(self.shingles[item] & here[0]) / len(self.shingles[item])
-                if overlap >= OVERLAP and self.answers[item] & here[1]:
-                    found[item] = max(found.get(item, (0.0, 0.0)), (score, overlap))
+                here = here or (words[start:end], shingles(words[start:end]))
+                least = min(overlap(part, *here) for part in self.parts[item])
+                if least >= OVERLAP:
+                    found[item] = max(found.get(item, (0.0, 0.0)), (score, least))
         return found
 
 
+def _statistics(items: DataFrame, blocks: int) -> list[Statistics]:
+    """Statistics of all items, for each block with the words of its own items only."""
+
+    def words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rows = [(block, words) for block, text in zip(*(c.to_pylist() for c in part.columns)) if (words := WORD.findall((text or "").lower()))]
+            columns = [pa.array([b for b, _ in rows], pa.int32()), pa.array([len(w) for _, w in rows], pa.int64()), pa.array([list(set(w)) for _, w in rows], pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "size", "words"])
+
+    sized = items.select("block", "text").mapInArrow(words, "block int, size long, words array<string>").checkpoint()
+    count, mean, longest = sized.agg(F.count("*"), F.avg("size"), F.max("size")).first()
+    counts = sized.select("block", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks"))
+    counts = counts.select("word", "n", F.explode("blocks").alias("block")).checkpoint()
+    return [
+        Statistics(count, mean or 1.0, longest or 1, {r.word: r.n for r in counts.where(F.col("block") == block).collect()}) for block in range(blocks)
+    ]
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, overlap)`` for each benchmark item found in a document.
 
     Reads ``docs(doc_id, text)`` and ``items(item_id, text)``; whole texts are searched, upper and lower case
-    and punctuation aside. An item's last sentence counts as its answer, of which some word must occur. Null
+    and punctuation aside. An item's last sentence counts as its answer; ``overlap`` is the lesser of the shares of
+    question and answer found. Word counts cover all items, so dividing them among several indexes changes nothing. Null
     and wordless texts on either side match nothing; repeated documents are each reported, equal rows of
     items once.
     """
     items = items.select("item_id", "text").distinct()
     blocks = max(1, -(-items.count() // INDEX_ITEMS))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int"))
+    statistics = _statistics(items, blocks)
     doc_kind, item_kind = (df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (items, "item_id")))
 
     def leaks(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(r.item_id, r.text) for r in own])
+        own = items.where(F.col("block") == block).orderBy("item_id", "text").collect()
+        shared = docs.sparkSession.sparkContext.broadcast(([(r.item_id, r.text) for r in own], statistics[block]))
 
         def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shared.value)
+            index = ItemIndex(*shared.value)
             for part in parts:
                 rows = [
                     (doc_id, index.items[item][0], *found)
@@ -155,3 +198,10 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {doc_kind}, item_id {item_kind}, score double, overlap double")
 
     return reduce(DataFrame.unionByName, map(leaks, range(blocks)))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; rows that share an id, or have none, are judged one by one."""
+    name = unused_name(docs)
+    leaks = benchmark_leaks(docs.select(row_key(docs).alias("doc_id"), "text"), items).select(F.col("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, row_key(docs)).join(leaks, name, "left_anti").select(docs.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.components import LocalForest, connected_components
+from starling.llm.row_keys import row_key, unused_name
 
 HASH_SEED = 42
 WORDS_PER_SHINGLE = 3
@@ -197,12 +198,13 @@ def simhash_groups(docs: DataFrame, shingle: int = WORDS_PER_SHINGLE, max_bits:
 def keep_one_of_each_group(docs: DataFrame, shingle: int = WORDS_PER_SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near copies, that with the smallest id.
 
-    Only ids are joined to the texts. Of rows that repeat a kept id, one stays. Rows without an id can't be
-    told apart and all stay.
+    Rows are judged one by one: of rows that repeat an id, each belongs to the group of its own text, and rows
+    without an id come last. Only keys are joined to the texts. Of equal rows one stays.
     """
-    groups = simhash_groups(docs, shingle, max_bits).where("doc_id is not null").checkpoint()
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    once = docs.join(later.unionByName(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated.join(later, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.select(docs.columns).unionByName(again.select(docs.columns))
+    name = unused_name(docs)
+    groups = simhash_groups(docs.select(row_key(docs).alias("doc_id"), "text"), shingle, max_bits)
+    kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(name)).count().checkpoint()
+    rows = docs.withColumn(name, row_key(docs))
+    once = rows.join(kept.where("count = 1"), name, "left_semi")
+    again = rows.join(kept.where("count > 1"), name, "left_semi").dropDuplicates([name])
+    return once.unionByName(again).select(docs.columns)

@@ -113,6 +113,20 @@ def test_benchmark_items_are_found_whole(spark):
     table = spark.createDataFrame([*enumerate(items), (7, None), (8, "")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(_docs(spark, texts), table).collect()} == {(1, 0), (2, 2), (3, 1), (3, 0)}
     assert decontamination.benchmark_leaks(_docs(spark, texts), table.limit(0)).count() == 0
+    assert decontamination.benchmark_leaks(_docs(spark, texts).limit(0), table).count() == 0
+
+
+def test_a_question_with_another_answer_is_no_leak(spark, monkeypatch):
+    """Against plain word runs of whole documents; the number of items in one index changes nothing."""
+    questions, answers = [" ".join(_words(20, i)) for i in range(9)], [" ".join(_words(2 + i, 50 + i)) for i in range(9)]
+    items = spark.createDataFrame([(i, f"{q}? {a}.") for i, (q, a) in enumerate(zip(questions, answers))], "item_id long, text string")
+    texts = [f"{' '.join(_words(90, 90 + i))} {questions[i]} {answers[j]}" for i in range(9) for j in {i, (i + 1) % 9}]
+    expected = {(d, i) for d, text in enumerate(texts) for i in range(9) if questions[i] in text and answers[i] in text}
+    found = []
+    for size in (50_000, 4):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        found.append({(r.doc_id, r.item_id): (round(r.score, 9), r.overlap) for r in decontamination.benchmark_leaks(_docs(spark, texts), items).collect()})
+    assert found[0].keys() == expected and found[0] == found[1]
 
 
 def test_licences_are_read_from_lines_and_paragraphs(spark):
