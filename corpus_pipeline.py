@@ -3,6 +3,9 @@
 ``STAGES`` lists the steps in order. Each reads the documents that the step before it kept; ``run`` writes
 every step's result as Parquet into the session's shared folder and reads it back, so that a lost executor
 costs one step at most.
+
+Rows are judged one by one, also where ids are missing or repeated. Of equal rows, and of documents without
+words, one stays; the latter go when sources are mixed. Every step turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.llm import decontamination, mixing, queries, simhash, token_files, toxicity
+from starling.llm.row_keys import unused_name
 from starling.plans.workspace import fresh_folder
 
 #: Documents with at least this probability of being toxic go.
@@ -20,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Drop toxic documents, as learned from the labels table."""
     labelled = toxicity.sample_labelled(docs, queries.table(spark, tables_dir, "labels"))
     evidence, prior = toxicity.learn_evidence(labelled)
-    name = "toxicity" + "_" * max(map(len, docs.columns))  # not the name of a column that docs has
+    name = unused_name(docs)
     return toxicity.score_toxicity(docs, evidence, prior, name).where(f"`{name}` < {TOXIC}").drop(name)
 
 
@@ -31,8 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, queries.table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.without_leaks(docs, queries.table(spark, tables_dir, "benchmark"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
