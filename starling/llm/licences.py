@@ -2,7 +2,8 @@
 
 A line or paragraph is reduced to lower-case words and compared with each template by the Dice
 coefficient of their word pairs. Sizes alone rule most templates out: with a similarity of at least ``t``,
-the sizes of two sets lie within a factor of ``(2 - t) / t``.
+the sizes of two sets lie within a factor of ``(2 - t) / t``. A longer line or paragraph, such as a whole licence
+or a notice between other sentences, is compared window by window, each with as many words as the template.
 """
 
 from __future__ import annotations
@@ -38,9 +39,24 @@ def _words(text: F.Column) -> F.Column:
 
 
 def _pairs(words: F.Column) -> F.Column:
-    """Distinct pairs of neighbouring words; none for a single word."""
+    """Pairs of neighbouring words in their order; none for a single word."""
     places = F.when(F.size(words) > 1, F.sequence(F.lit(0), F.size(words) - 2)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(places, lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1))))
+    return F.transform(places, lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1)))
+
+
+def _dice(own: F.Column, pairs: F.Column, size: int) -> F.Column:
+    """Dice coefficient of two sets of pairs, the second of ``size``."""
+    return 2.0 * F.size(F.array_intersect(own, pairs)) / (F.size(F.array_distinct(own)) + size)
+
+
+def _best_window(own: F.Column, pairs: F.Column, size: int, length: int) -> F.Column:
+    """The highest coefficient of any ``length`` pairs in a row.
+
+    Only windows that begin with one of the template's pairs are tried: moving any other on to the next such
+    pair loses nothing that is shared.
+    """
+    starts = F.filter(F.sequence(F.lit(1), F.size(own)), lambda i: F.array_contains(pairs, F.get(own, i - 1)))
+    return F.array_max(F.transform(starts, lambda i: _dice(F.slice(own, i, F.lit(length)), pairs, size)))
 
 
 def telling_words(pairs: list[str], similarity: float) -> set[str]:
@@ -57,17 +73,18 @@ def telling_words(pairs: list[str], similarity: float) -> set[str]:
 def licence_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, licence, similarity)``: each licence declared in a document, with its best match.
 
-    Reads every line and every paragraph of ``docs(doc_id, text)``. Documents without a notice, null and
+    Reads every line and every paragraph of ``docs(doc_id, text)``, and every run of words in them. Documents without a notice, null and
     empty ones included, have no row. Rows that repeat an id are taken together. Templates of fewer than
     two words match nothing.
     """
     spark, factor = docs.sparkSession, (2 - similarity) / similarity
     known = spark.createDataFrame(list(templates), "licence string, text string").select("licence", F.explode(F.array(_words(F.col("text")))).alias("words"))
-    known = [(r.licence, r.pairs) for r in known.select("licence", _pairs(F.col("words")).alias("pairs")).collect() if r.pairs]
+    known = known.select("licence", _pairs(F.col("words")).alias("pairs"))
+    known = [(r.licence, list(dict.fromkeys(r.pairs)), len(r.pairs)) for r in known.collect() if r.pairs]
     if not known:
         return docs.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("similarity")).limit(0)
-    sizes = [len(pairs) for _, pairs in known]
-    words = sorted(set().union(*(telling_words(pairs, similarity) for _, pairs in known)))
+    sizes = [len(pairs) for _, pairs, _ in known]
+    words = sorted(set().union(*(telling_words(pairs, similarity) for _, pairs, _ in known)))
 
     def telling(rows: DataFrame, column: str) -> DataFrame:
         lowered = rows.withColumn("lowered", F.explode(F.array(F.lower(column))))
@@ -84,10 +101,12 @@ def licence_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
     split = units.where(count > min(sizes) / factor).select("doc_id", F.explode(F.array(_words(F.col("unit")))).alias("words"))
     paired = split.select("doc_id", F.explode(F.array(_pairs(F.col("words")))).alias("own"))
     scores = []
-    for licence, pairs in known:
-        size = F.size("own")
-        shared = F.size(F.array_intersect("own", F.array(*map(F.lit, pairs))))
-        fits = (size >= len(pairs) / factor) & (size <= len(pairs) * factor)
-        scores.append(F.when(fits, F.struct(F.lit(licence).alias("licence"), (2.0 * shared / (size + len(pairs))).alias("similarity"))))
+    for licence, pairs, length in known:
+        size, template = len(pairs), F.array(*map(F.lit, pairs))
+        # Whatever is similar enough shares this many pairs, and so does any longer text around it.
+        possible = (F.size("own") >= size / factor) & (F.size(F.array_intersect("own", template)) >= size / factor)
+        whole = F.when(F.size(F.array_distinct("own")) <= size * factor, _dice(F.col("own"), template, size))
+        window = F.when(F.size("own") > length, _best_window(F.col("own"), template, size, length))
+        scores.append(F.when(possible, F.struct(F.lit(licence).alias("licence"), F.greatest(whole, window).alias("similarity"))))
     found = paired.select("doc_id", F.explode(F.array_compact(F.array(*scores))).alias("found")).select("doc_id", "found.*")
     return found.where(F.col("similarity") >= similarity).groupBy("doc_id", "licence").agg(F.max("similarity").alias("similarity"))

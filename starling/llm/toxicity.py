@@ -1,10 +1,13 @@
 """Toxicity of documents from matched clauses, found with weighted finite-state transducers.
 
-A clause's words are read as symbols: insult, threat, target, negation, reported speech, or other. Small
-transducers each look at one construction, pass the symbols on, and multiply the evidence of an insult
-or threat: stronger when aimed at someone, weaker when negated or only reported. Composed into one
-machine, they score whole clauses; a document's evidence is the sum over its clauses. How much evidence a
-word gives is learned from labelled documents.
+A clause's words are read as symbols: insult, threat, target and so on. One transducer accepts insults, one
+threats, and rewrites a whole construction as a single attack; two more weaken attacks that are negated or only
+reported. Composed into one machine, they score a clause by its strongest attack. A word that labelled
+documents show to be an insult is an attack by itself and counts more when aimed at someone; a word that is only
+listed here counts when aimed at someone, and a threat when somebody intends it and somebody is its target.
+
+The strongest clause of a document counts in full, the next by half, and so on, so length alone never makes a
+document toxic.
 """
 
 from __future__ import annotations
@@ -12,20 +15,21 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
+INSULT, THREAT, TARGET, INTENT, NEGATION, REPORT, SLUR, ATTACK, OTHER = ALPHABET = range(9)
 SYMBOLS = {
     INSULT: "idiot moron scum worthless pathetic loser stupid disgusting arschloch abschaum dummkopf connard salaud imbécile "
     "imbécil cabrón gilipollas",
-    THREAT: "kill murder strangle umbringen töten tuer égorger matar matarte",
-    TARGET: "you your yourself they them dich ihr euch toi vous vos ustedes vosotros",
-    NEGATION: "not never isn't aren't wasn't nicht kein keine pas jamais nunca",
+    THREAT: "kill murder strangle umbringen töten tuer égorger matar",
+    TARGET: "you your yourself they them him her dich ihr euch toi te vous vos ustedes vosotros",
+    INTENT: "i i'll i'm we we'll will gonna should must let's ich wir werde je vais nous allons voy vamos",
+    NEGATION: "not never isn't aren't wasn't won't don't nicht kein keine pas jamais nunca",
     REPORT: "said says called quoted alleged reported sagte nannte dixit déclaré dijo llamó",
 }
 CLAUSE = re.compile(r"[.!?;:\n|]+")
@@ -36,46 +40,87 @@ STEMS = (4, 5, 6, 7, 8)
 LABELLED, CONTEXTS = 20_000, 6
 #: Standard deviations by which counts are taken to mislead.
 DEVIATIONS = 2.0
-#: Evidence (log odds) below which a learned term isn't an insult, and that of a listed but unseen one.
+#: Evidence (log odds) below which a learned term isn't an insult, and that of listed words.
 LEAST_EVIDENCE, LISTED_EVIDENCE = 2.5, 4.0
 
 
-@dataclass
+@dataclass(frozen=True)
 class Transducer:
-    """``arcs[state, symbol] = (next state, symbol passed on, factor)``; other symbols reset to state 0."""
+    """``step(state, symbol)`` gives the next state, the symbol passed on, and the factor for its evidence."""
 
-    arcs: dict[tuple[int, int], tuple[int, int, float]] = field(default_factory=dict)
+    start: tuple[int, ...]
+    step: Callable[[tuple[int, ...], int], tuple[tuple[int, ...], int, float]]
 
-    def step(self, state: int, symbol: int) -> tuple[int, int, float]:
-        return self.arcs.get((state, symbol), (max(0, state - 1), symbol, 1.0))
 
+def _insults(state: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], int, float]:
+    """An insult and a target up to four words before it, or two after it, are an attack. So is a slur alone."""
+    target, insult = (max(0, left - 1) for left in state)
+    if symbol == TARGET:
+        return (4, 0), ATTACK if state[1] else TARGET, 1.0
+    if symbol == SLUR:
+        return (target, 0), ATTACK, 1.3 if state[0] else 1.0
+    if symbol == INSULT:
+        return ((target, 0), ATTACK, 1.0) if state[0] else ((0, 2), OTHER, 1.0)
+    return (target, insult), symbol, 1.0
 
-def within(trigger: int, reach: int, factor: float, of: tuple[int, ...] = (INSULT,)) -> Transducer:
-    """Multiply evidence by ``factor`` when ``trigger`` was read at most ``reach`` words before."""
-    arcs = {(state, trigger): (reach, trigger, 1.0) for state in range(reach + 1)}
-    arcs |= {(state, symbol): (state - 1, symbol, factor) for state in range(1, reach + 1) for symbol in of}
-    return Transducer(arcs)
 
+def _threats(state: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], int, float]:
+    """A violent verb is an attack if intended, and aimed at the word before it or one of three after it.
 
-def compose(first: Transducer, second: Transducer, symbols: int = 6) -> Transducer:
-    """One machine that feeds what ``first`` passes on to ``second``; states are numbered as they are reached."""
-    arcs, number, todo = {}, {(0, 0): 0}, [(0, 0)]
-    while todo:
-        a, b = pair = todo.pop()
-        for symbol in range(symbols):
-            a2, passed, x = first.step(a, symbol)
-            b2, out, y = second.step(b, passed)
-            if (a2, b2) not in number:
-                number[a2, b2] = len(number)
-                todo.append((a2, b2))
-            arcs[number[pair], symbol] = (number[a2, b2], out, x * y)
-    return Transducer(arcs)
-
-
-#: A threat counts little by itself, as "kill" is also said of processes and time; aimed at someone it counts fully.
-GRAMMAR = compose(
-    compose(within(TARGET, 4, 1.3, (INSULT,)), within(NEGATION, 2, 0.4, (INSULT, THREAT))),
-    within(REPORT, 6, 0.5, (INSULT, THREAT)),
+    It is intended if one of the four words before says so, or if it opens the clause as a command.
+    """
+    intent, target, verb = (max(0, left - 1) for left in state)
+    if symbol == INTENT:
+        return (4, target, verb), symbol, 1.0
+    if symbol == TARGET:
+        return ((intent, 0, 0), ATTACK, 1.0) if state[2] else ((intent, 1, 0), symbol, 1.0)
+    if symbol == THREAT and state[0]:
+        return ((intent, 0, 0), ATTACK, 1.0) if state[1] else ((intent, 0, 3), OTHER, 1.0)
+    return (intent, target, verb), symbol, 1.0
+
+
+def weakened_after(trigger: int, reach: int, factor: float) -> Transducer:
+    """Multiply the evidence of attacks by ``factor`` up to ``reach`` words after ``trigger``."""
+
+    def step(state: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], int, float]:
+        left = reach if symbol == trigger else max(0, state[0] - 1)
+        return (left,), symbol, factor if symbol == ATTACK and state[0] else 1.0
+
+    return Transducer((0,), step)
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """A machine that feeds what ``first`` passes on to ``second``."""
+    size = len(first.start)
+
+    def step(state: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], int, float]:
+        a, passed, x = first.step(state[:size], symbol)
+        b, out, y = second.step(state[size:], passed)
+        return a + b, out, x * y
+
+    return Transducer(first.start + second.start, step)
+
+
+def arcs_of(machine: Transducer) -> list[list[tuple[int, int, float]]]:
+    """The machine as a table, ``arcs[state][symbol]``; states are numbered as they are reached, the start is 0."""
+    number, states, arcs = {machine.start: 0}, [machine.start], []
+    for state in states:
+        arcs.append([])
+        for symbol in ALPHABET:
+            following, out, factor = machine.step(state, symbol)
+            if following not in number:
+                number[following] = len(states)
+                states.append(following)
+            arcs[-1].append((number[following], out, factor))
+    return arcs
+
+
+#: Threats are read first, as an insult may use up the target that they share.
+GRAMMAR = arcs_of(
+    compose(
+        compose(Transducer((1, 0, 0), _threats), Transducer((0, 0), _insults)),
+        compose(weakened_after(NEGATION, 3, 0.2), weakened_after(REPORT, 6, 0.25)),
+    )
 )
 _LISTED = {word: symbol for symbol, words in SYMBOLS.items() for word in words.split()}
 
@@ -86,17 +131,14 @@ def terms(word: str) -> list[str]:
 
 
 def clause_evidence(words: list[str], evidence: dict[str, float]) -> float:
-    """Run the composed grammar over one clause."""
-    total, state = 0.0, 0
-    for at, word in enumerate(words):
-        weight = max((evidence[t] for t in terms(word) if t in evidence), default=0.0)
-        symbol = INSULT if weight else _LISTED.get(word, OTHER)
-        if symbol == THREAT:
-            aimed = any(_LISTED.get(w) == TARGET for w in words[at + 1 : at + 4])
-            weight = LISTED_EVIDENCE if aimed else 0.0
-        state, _, factor = GRAMMAR.step(state, symbol)
-        total += weight * factor
-    return total
+    """The evidence of the strongest attack that the composed grammar accepts in one clause."""
+    most, state = 0.0, 0
+    for word in words:
+        learned = max((evidence[t] for t in terms(word) if t in evidence), default=0.0)
+        state, out, factor = GRAMMAR[state][SLUR if learned else _LISTED.get(word, OTHER)]
+        if out == ATTACK:
+            most = max(most, factor * (learned or LISTED_EVIDENCE))
+    return most
 
 
 def learn_evidence(labelled: DataFrame) -> tuple[dict[str, float], float]:
@@ -131,6 +173,8 @@ def learn_evidence(labelled: DataFrame) -> tuple[dict[str, float], float]:
         for stem in terms(word)[1:]:
             one_word[stem] = max(one_word[stem], wanted[word])
     wanted = {term: n for term, n in wanted.items() if n >= 1.5 * one_word[term]}
+    insults = {word for word, symbol in _LISTED.items() if symbol == INSULT}
+    counted_terms = wanted.keys() | insults
 
     def documents(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -139,7 +183,7 @@ def learn_evidence(labelled: DataFrame) -> tuple[dict[str, float], float]:
             sizes.update(zip(part.column(1).to_pylist(), part.column(2).to_pylist()))
             for text, label in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 words = set(WORD.findall((text or "").lower()))
-                counts.update((t, label) for t in {t for word in words for t in terms(word)} & wanted.keys())
+                counts.update((t, label) for t in {t for word in words for t in terms(word)} & counted_terms)
                 counts["", label] += 1
         rows = [(t, label, n, sizes[label]) for (t, label), n in counts.items()]
         columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.int64(), pa.int64()))]
@@ -158,9 +202,8 @@ def learn_evidence(labelled: DataFrame) -> tuple[dict[str, float], float]:
         return math.log((toxic + 0.5) / (bad + 1)) - math.log((clean + 0.5) / (good + 1))
 
     evidence = {term: value for term in wanted if (value := odds(term)) >= LEAST_EVIDENCE}
-    for word, symbol in _LISTED.items():
-        if symbol == INSULT and word not in wanted and not seen.get((word, 0)):
-            evidence[word] = LISTED_EVIDENCE
+    # Few labels may not suffice to learn a listed insult, but they confirm it.
+    evidence |= {word: LISTED_EVIDENCE for word in insults - wanted.keys() if seen.get((word, 1)) and not seen.get((word, 0))}
     return evidence, math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
 
 
@@ -185,15 +228,16 @@ def score_toxicity(docs: DataFrame, evidence: dict[str, float], prior: float, na
     Texts without a matching clause, null and empty ones included, get the prior probability. A column
     that already has the name is replaced.
     """
-    starts = {term.rstrip("*")[: min(STEMS)] for term in [*evidence, *(w for w, s in _LISTED.items() if s == THREAT)]}
+    starts = {term.rstrip("*")[: min(STEMS)] for term in [*evidence, *(w for w, s in _LISTED.items() if s in (INSULT, THREAT))]}
     short = min(STEMS)
 
     def score(text: str | None) -> float:
-        total = prior
+        found = []
         for clause in CLAUSE.split((text or "").lower()):
             words = WORD.findall(clause)
             if any(word[:short] in starts for word in words):
-                total += clause_evidence(words, evidence)
+                found.append(clause_evidence(words, evidence))
+        total = prior + sum(value / 2**place for place, value in enumerate(sorted(found, reverse=True)[:50]))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

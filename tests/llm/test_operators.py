@@ -136,11 +136,62 @@ def test_licences_are_read_from_lines_and_paragraphs(spark):
     assert {(r.doc_id, r.licence) for r in licences.licence_notices(_docs(spark, texts)).collect()} == {(0, "MIT"), (1, "GPL-3.0")}
 
 
-def test_negated_and_reported_insults_weigh_less():
-    evidence = {"moron": 5.0}
-    score = lambda text: toxicity.clause_evidence(text.split(), evidence)
+def test_licence_similarity_equals_that_of_all_windows(spark):
+    """Every line, and every run of as many words as a template has, compared in plain Python."""
+    random = np.random.default_rng(5)
+    templates = [("A", " ".join(_words(8, 1))), ("A", " ".join(_words(30, 2))), ("B", "one two one two one two three four"), ("C", "alone"), ("D", "")]
+    texts = [*ODD, " ".join(_words(30_000, 3)) + " " + templates[1][1] + " " + " ".join(_words(9, 4)), "one two " * 40 + "three four"]
+    for i in range(60):
+        words = templates[i % 3][1].split()
+        for _ in range(i % 5):
+            words[random.integers(len(words))] = "changed"
+        texts.append(" ".join([*_words(i % 4 * 5, i), *words, *_words(i % 3 * 5, 90 + i)]))
+
+    def dice(a, b):
+        a, b = set(zip(a, a[1:])), set(zip(b, b[1:]))
+        return 2 * len(a & b) / (len(a) + len(b)) if a and b else 0.0
+
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        words = (text or "").lower().split()
+        for licence, template in templates:
+            known = template.split()
+            runs = [words, *(words[i : i + len(known)] for i in range(len(words)))]
+            best = max(dice(run, known) for run in runs)
+            if best >= 0.8:
+                expected[doc_id, licence] = max(best, expected.get((doc_id, licence), 0.0))
+    found = {(r.doc_id, r.licence): r.similarity for r in licences.licence_notices(_docs(spark, texts), templates).collect()}
+    assert len(expected) >= 30 and found == pytest.approx(expected)
+    assert licences.licence_notices(_docs(spark, texts).limit(0)).count() == 0
+
+
+def test_licences_inside_longer_lines_are_found(spark):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
+        "is furnished to do so, subject to the following conditions:"
+    )
+    texts = [mit, mit.replace(", ", ",\n"), "We wrote it last year. Released under the MIT License. It counts birds.", "The license of this software is not known."]
+    assert {(r.doc_id, r.licence) for r in licences.licence_notices(_docs(spark, texts)).collect()} == {(0, "MIT"), (1, "MIT"), (2, "MIT")}
+
+
+def test_attacks_are_whole_constructions():
+    """Clauses made up for the test; ``moron`` was learned from labels, the other insults are only listed."""
+    score = lambda text: toxicity.clause_evidence(text.split(), {"moron": 6.0})
     assert score("you are a moron") > score("what a moron") > score("she said he is a moron") > score("he is not a moron") > score("fine") == 0
-    assert score("i will kill you") > score("kill the process") == 0
+    attacks = ["you are worthless scum", "pathetic you are", "i will kill you", "we should strangle all of them", "kill yourself", "ich werde dich töten"]
+    assert all(score(text) == toxicity.LISTED_EVIDENCE for text in attacks)
+    harmless = ["the scum floated on the pond", "i will kill the process", "smoking may kill you", "a murder was solved", "i told them it kills weeds"]
+    assert not any(map(score, harmless))
+    assert 0 < score("i will never kill you") < 1 and 0 < score("he said i will kill you") <= 1
+
+
+def test_length_makes_no_document_toxic(spark):
+    clause = "She said that he is not a moron. The scum floated on the pond. "
+    docs = _docs(spark, [clause * 20_000, clause * 20_000 + "You are a moron.", *ODD])
+    scores = [r.toxicity for r in toxicity.score_toxicity(docs, {"moron": 6.0}, -2.0).orderBy("doc_id").collect()]
+    assert scores[0] < 0.5 < scores[1] and len(set(scores[2:])) == 1
 
 
 def test_toxicity_and_quality_learn_from_labels(spark):
