@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions.schemas import RAW_EVENT, REPO_TABLE, USER_TABLE
+from starling.functions.schemas import NUMBERED_EVENT, RAW_EVENT, REPO_TABLE, USER_TABLE
 from starling.functions.timeparts import event_epoch_micros
 from starling.operators import activity as activity_ops
 from starling.operators import daily as daily_ops
@@ -25,6 +25,7 @@ from starling.operators import history as history_ops
 from starling.operators import landing as landing_ops
 from starling.operators import names as name_ops
 from starling.operators import overlap as overlap_ops
+from starling.operators import progress as progress_ops
 from starling.operators import quality as quality_ops
 from starling.operators import reports as report_ops
 from starling.operators import sketches as sketch_ops
@@ -213,6 +214,19 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
     return activity_ops.user_sessions(slots, gap_minutes)
 
 
+def contributor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository: stargazers, those who then forked it, and those who then opened a pull request."""
+    steps = progress_ops.funnel_steps(event_ops.classify_events(_timed_events(spark, tables_dir)))
+    return progress_ops.contributor_funnel(stored(steps, "funnel-steps"))
+
+
+def issue_lifecycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When every issue and pull request opened, how long its first closing took, and whether it is open now."""
+    raw = decode_lines(_lines(spark, tables_dir).select("line"), "line", NUMBERED_EVENT).withColumn("number", F.col("payload.number"))
+    events = event_ops.parse_events(raw, ("created_at", "number")).withColumn("at", event_epoch_micros("created_at"))
+    return progress_ops.issue_lifecycles(stored(progress_ops.item_moves(events), "item-moves"))
+
+
 # --- publishing ----------------------------------------------------------------------------
 
 

@@ -36,6 +36,16 @@ RAW_EVENT = StructType(
     ]
 )
 
+#: Raw events with the number of the issue or pull request they are about.
+NUMBERED_EVENT = StructType(
+    [
+        StructField("payload", StructType([*RAW_EVENT["payload"].dataType.fields, StructField("number", LongType(), True)]), True)
+        if field.name == "payload"
+        else field
+        for field in RAW_EVENT.fields
+    ]
+)
+
 PARSED_EVENT = StructType(
     [
         StructField("event_type", StringType(), True),
