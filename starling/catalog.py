@@ -20,8 +20,10 @@ from starling.functions.schemas import NUMBERED_EVENT, RAW_EVENT, REPO_TABLE, US
 from starling.functions.timeparts import event_epoch_micros
 from starling.operators import activity as activity_ops
 from starling.operators import daily as daily_ops
+from starling.operators import delta_files as delta_ops
 from starling.operators import events as event_ops
 from starling.operators import history as history_ops
+from starling.operators import inventory as inventory_ops
 from starling.operators import landing as landing_ops
 from starling.operators import names as name_ops
 from starling.operators import overlap as overlap_ops
@@ -227,6 +229,11 @@ def issue_lifecycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress_ops.issue_lifecycles(stored(progress_ops.item_moves(events), "item-moves"))
 
 
+def archive_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that archived events hold, per event type and JSON type, with the number of lines that have it."""
+    return inventory_ops.field_inventory(_lines(spark, tables_dir))
+
+
 # --- publishing ----------------------------------------------------------------------------
 
 
@@ -423,6 +430,14 @@ def file_arrival_lateness(spark: SparkSession, tables_dir: str, month: str = REP
     return landing_ops.file_arrival_lateness(manifest, _listing(spark, tables_dir), folder)
 
 
+def delta_copy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files of every published Delta table: live, damaged, missing, replaced or stray.
+
+    Reads the listing ``published_files`` and the log text ``delta_log_lines``; needs no Delta connector.
+    """
+    return delta_ops.audit_delta_files(table(spark, tables_dir, "published_files"), table(spark, tables_dir, "delta_log_lines"))
+
+
 # --- history -----------------------------------------------------------------------------
 
 

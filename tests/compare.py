@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("event_lines", "landed_files", "repo_daily_store", "user_daily_store")
+INPUT_TABLES = ("event_lines", "landed_files", "repo_daily_store", "user_daily_store", "published_files", "delta_log_lines")
 
 _DUCK_TYPES = {
     "bigint": {"BIGINT"},
