@@ -5,6 +5,8 @@ Each function takes a session and the folder holding the input tables as Parquet
 lazy DataFrame. ``event_lines`` holds the archive text lines with their file name and line
 number; ``landed_files`` lists the landing folder (paths relative to the landing root, where
 archives lie in ``raw/``); the two stores are daily tables published earlier.
+``download_requests`` names months to fetch; ``published_files`` lists the publication folders, and
+``delta_log_lines`` holds the text of the transaction logs in them.
 
 Queries that publish tables write into a fresh folder under the session's checkpoint folder and
 return what they wrote, read back.
