@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starling.functions.timeparts import epoch_hour_start, event_epoch_hour
-from starling.operators.events import parse_events
-from starling.plans.concurrent import run_concurrently
+from starling.operators.events import flatten_events
 from starling.sources.lines import decode_lines
 from starling.streaming.archive_stream import (
     DEFAULT_FILES_PER_TRIGGER,
@@ -63,22 +62,23 @@ class HourlyCountsWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = parse_events(decode_lines(batch, "line"), ("landed_us", "created_at"))
-        timed = events.withColumn("hour", event_epoch_hour("created_at")).where(F.col("hour").isNotNull())
-        counted = timed.where(F.col("landed_us") <= self.deadline_us(F.col("hour")))
-        partials = counted.groupBy("hour", "user_id", "repo_id").agg(F.count(F.lit(1)).alias("n"))
-        partials = partials.withColumn("day", F.floor(F.col("hour") / 24).cast("long")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
+        events = flatten_events(decode_lines(batch, "line"), ("landed_us", "created_at")).withColumn("hour", event_epoch_hour("created_at"))
+        valid = F.col("event_type").isNotNull() & F.col("date").isNotNull()
+        counted = valid & (F.col("landed_us") <= self.deadline_us(F.col("hour")))
+        # Lines that don't count share one group without an hour: they still move the clock, and the archives are read once.
+        keys = [F.when(counted, F.col(name)).alias(name) for name in ("hour", "user_id", "repo_id")]
+        grouped = events.select("landed_us", *keys).groupBy("hour", "user_id", "repo_id")
+        grouped = grouped.agg(F.count(F.lit(1)).alias("n"), F.max("landed_us").alias("landed_us")).persist(StorageLevel.MEMORY_AND_DISK)
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        partials = grouped.where(F.col("hour").isNotNull()).select(
+            "hour", "user_id", "repo_id", "n", F.floor(F.col("hour") / 24).cast("long").alias("day"), tag
         )
-        partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
-        batch_clock = batch.agg(F.max("landed_us").alias("clock_us")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        batch_clock = grouped.agg(F.max("landed_us").alias("clock_us")).select("clock_us", tag)
         try:
-            run_concurrently(
-                lambda: _write_batch_folder(partials.hint("rebalance", "day"), self.path("partials"), ["day", "batch_id"]),
-                lambda: _write_batch_folder(batch_clock, self.path("clock"), ["batch_id"]),
-            )
+            _write_batch_folder(batch_clock, self.path("clock"), ["batch_id"])  # fills the cache for the other write
+            _write_batch_folder(partials.hint("rebalance", "day"), self.path("partials"), ["day", "batch_id"])
         finally:
-            partials.unpersist()
+            grouped.unpersist()
 
         clocks = read_state(spark, self.path("clock"), _CLOCK).where(F.col("batch_id") <= batch_id)
         row = clocks.agg(

@@ -134,6 +134,17 @@ def test_hourly_counts_drop_files_later_than_the_allowance(spark, scratch):
     assert sorted(r["hour_start"] for r in closed) == [dt.datetime(2024, 1, 5, h) for h in (10, 11, 12)]
 
 
+def test_hourly_stream_reads_archives_once_and_heeds_the_landing_of_invalid_lines(spark, scratch):
+    raw, state = f"{scratch}/raw", f"{scratch}/state"
+    _land(raw, "2024-01-05-10.json.gz", [_event("WatchEvent", 1, 1, "2024-01-05T10:00:00Z")] * 3, dt.datetime(2024, 1, 5, 11))
+    _land(raw, "2024-01-09-10.json.gz", ["not an event"] * 2, dt.datetime(2024, 1, 9, 11))
+    query = start_hourly_stream(spark, raw, state)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 5
+    closed = HourlyCountsWriter(state).closed_hours(spark).collect()
+    assert [(r["hour_start"], r["events"]) for r in closed] == [(dt.datetime(2024, 1, 5, 10), 3)]
+
+
 def test_stream_source_takes_only_archives_in_the_folder(spark, scratch):
     raw = f"{scratch}/raw"
     _land(raw, "2024-01-05-10.json.gz", ["{}"], dt.datetime(2024, 1, 5, 11))
