@@ -99,6 +99,15 @@ def test_added_tokens_keep_their_ids():
         assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == tokenizer.encode(text).ids
 
 
+def test_new_words_are_encoded_side_by_side(monkeypatch):
+    encoder, apart = token_files.PieceEncoder(tokenizer_definition()), []
+    encode = encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces: apart.extend(pieces) or encode(pieces))
+    text = "Un été naïvement long, d'autres words  and 3 more<|endoftext|> again and again"
+    assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == encoder.tokenizer.encode(text).ids
+    assert apart and not {" été", " naïvement", " words", " again"} & set(apart)
+
+
 @pytest.mark.parametrize("count", [1, 2, 2047, 2049, 9000])
 def test_range_coder_round_trip(count):
     ids = np.random.default_rng(count).zipf(1.3, count).clip(0, 999).astype(np.uint32)
